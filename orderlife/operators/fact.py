@@ -96,6 +96,15 @@ def completed_orders_by_day(raw_orders: DataFrame, status: str = COMPLETED) -> D
     return clean_orders(deduped).where(F.col("order_status") == F.lit(status))
 
 
+def completed_from_staged(staged_orders: DataFrame, status: str = COMPLETED) -> DataFrame:
+    """Completed orders of an already staged (distinct, cleaned) order table, keyed by (customer_id, day)."""
+    return (
+        staged_orders.where(F.col("order_status") == F.lit(status))
+        .withColumn("_day", _day_key())
+        .repartition("customer_id", "_day")
+    )
+
+
 def _customer_days(completed: DataFrame) -> DataFrame:
     """Per (customer, day): orders, revenue, orders on earlier days and the previous buying day."""
     days = completed.groupBy("customer_id", "_day").agg(

@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlife.operators import cleaning, dimensions, fact as fact_ops, quality, retention, rfm, value
+from orderlife.plans import pipeline
+from orderlife.streaming import orders as streams
 from orderlife.sources.raw import RawTables
 from orderlife.sources.schemas import RAW_TABLES
 from orderlife.sources.store import Warehouse
@@ -233,3 +235,69 @@ def dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_monthly_active_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     return dimensions.approx_monthly_active_customers(raw_tables(spark, data_dir).orders)
+
+
+# ---- stored pipeline ------------------------------------------------------------
+
+
+def ingest_raw_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    return pipeline.ingest_raw_files(spark, data_dir, Warehouse.for_input(spark, data_dir))
+
+
+def publish_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    wh = Warehouse.for_input(spark, data_dir)
+    raw = raw_tables(spark, data_dir)
+    wh.write(raw.products, "raw_products")
+    wh.write(staged_customers(spark, data_dir), "stg_customers")
+    wh.write(lifecycle_fact(spark, data_dir), "fact_customer_orders")
+    return pipeline.publish_star_schema(wh)
+
+
+def lifecycle_full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    return pipeline.lifecycle_full_refresh(spark, data_dir, Warehouse.for_input(spark, data_dir))
+
+
+# ---- streaming ---------------------------------------------------------------------
+
+
+def _stream_dirs(spark: SparkSession, data_dir: str, name: str) -> tuple[str, str]:
+    wh = Warehouse.for_input(spark, data_dir)
+    return wh.path(f"streams/{name}/out"), wh.path(f"streams/{name}/checkpoint")
+
+
+def _orders_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    return streams.read_stream(spark, data_dir, "shop_orders", file_glob="shop_orders.parquet")
+
+
+def streaming_order_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    out, ck = _stream_dirs(spark, data_dir, "order_ingest")
+    streams.ingest_orders(_orders_stream(spark, data_dir), out, ck)
+    return spark.read.parquet(out)
+
+
+def streaming_status_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    out, ck = _stream_dirs(spark, data_dir, "status_counts")
+    streams.running_status_counts(_orders_stream(spark, data_dir), out, ck)
+    return spark.read.parquet(out).select("order_status", "count")
+
+
+def streaming_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    out, ck = _stream_dirs(spark, data_dir, "daily_revenue")
+    streams.running_daily_revenue(_orders_stream(spark, data_dir), out, ck)
+    return streams.read_daily_revenue(spark, out)
+
+
+def streaming_fact_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    out, ck = _stream_dirs(spark, data_dir, "fact_refresh")
+    raw = raw_tables(spark, data_dir)
+    streams.refresh_fact(_orders_stream(spark, data_dir), raw.customers, raw.items, raw.products, out, ck)
+    return streams.read_fact(spark, out)
+
+
+def streaming_ticket_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    out, ck = _stream_dirs(spark, data_dir, "ticket_quarantine")
+    tickets = streams.read_stream(
+        spark, data_dir, "customer_support_tickets", file_glob="customer_support_tickets.parquet"
+    )
+    streams.quarantine_tickets(tickets, raw_tables(spark, data_dir).customers, out, ck)
+    return streams.read_rejected_tickets(spark, out)
