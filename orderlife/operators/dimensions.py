@@ -66,7 +66,7 @@ def dim_date_for(fact: DataFrame) -> DataFrame:
     )
 
 
-def approx_monthly_active_customers(raw_orders: DataFrame, rsd: float = 0.005) -> DataFrame:
+def approx_monthly_active_customers(raw_orders: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Approximate distinct buyers of completed orders per calendar month ('yyyy-MM').
 
     Repeated raw rows do not change a distinct count, so the raw orders are not

@@ -27,7 +27,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderlife.operators.cleaning import COMPLETED, clean_orders, stage_customers
+from orderlife.operators.cleaning import COMPLETED, clean_orders, is_completed, stage_customers
 
 # Orders without a date sort after every dated order.
 _NO_DATE = "9999-12-31"
@@ -127,22 +127,36 @@ def _customer_days(completed: DataFrame) -> DataFrame:
     )
 
 
-def _first_categories(completed: DataFrame, dominant: DataFrame) -> DataFrame:
-    """Dominant category of each customer's earliest completed order that has one."""
+def _first_categories(order_keys: DataFrame, dominant: DataFrame) -> DataFrame:
+    """Dominant category of each customer's earliest completed order that has one.
+
+    ``order_keys`` holds (customer_id, order_id, _day) of completed orders;
+    repeated rows do not change a minimum, so it need not be deduplicated.
+    """
     order_key = F.struct(F.col("_day"), F.col("order_id"))
     return (
-        completed.select("customer_id", "order_id", "_day")
+        order_keys.select("customer_id", "order_id", "_day")
         .join(dominant, "order_id")
         .groupBy("customer_id")
         .agg(F.min_by("dominant_category", order_key).alias("first_order_category"))
     )
 
 
-def fact_from_parts(completed: DataFrame, staged_customers: DataFrame, dominant: DataFrame) -> DataFrame:
-    """Assemble the fact from completed orders (with ``_day``), staged customers and dominant categories."""
+def fact_from_parts(
+    completed: DataFrame,
+    staged_customers: DataFrame,
+    dominant: DataFrame,
+    order_keys: DataFrame | None = None,
+) -> DataFrame:
+    """Assemble the fact from completed orders (with ``_day``), staged customers and dominant categories.
+
+    ``order_keys`` optionally gives (customer_id, order_id, _day) of the completed
+    orders from a cheaper source than ``completed`` (no deduplication needed).
+    """
+    keys = completed if order_keys is None else order_keys
     per_day = (
         _customer_days(completed)
-        .join(_first_categories(completed, dominant), "customer_id")
+        .join(_first_categories(keys, dominant), "customer_id")
         .join(staged_customers.select("customer_id", *CUSTOMER_COLUMNS), "customer_id")
     )
     joined = completed.join(per_day, ["customer_id", "_day"])
@@ -167,8 +181,12 @@ def build_fact(
 ) -> DataFrame:
     """The lifecycle fact from the raw tables (staging included), one row per completed order."""
     completed = completed_orders_by_day(raw_orders)
+    order_keys = (
+        raw_orders.where(is_completed("order_status"))
+        .select("customer_id", "order_id", _day_key().alias("_day"))
+    )
     return fact_from_parts(
-        completed, stage_customers(raw_customers, raw_orders), dominant_category(items, products)
+        completed, stage_customers(raw_customers, raw_orders), dominant_category(items, products), order_keys
     )
 
 
@@ -186,9 +204,12 @@ def customer_rows(fact: DataFrame) -> DataFrame:
 
 
 def customer_summary(fact: DataFrame) -> DataFrame:
-    """One row per fact customer with its lifecycle figures and time to the second order."""
-    firsts = customer_rows(fact).select(
-        "customer_id",
+    """One row per fact customer with its lifecycle figures and time to the second order.
+
+    One pass over each customer's first two orders.
+    """
+    first = F.col("order_number") == 1
+    kept = [
         "acquisition_channel",
         "customer_total_orders",
         "first_order_date",
@@ -196,12 +217,15 @@ def customer_summary(fact: DataFrame) -> DataFrame:
         "customer_ltv",
         "cohort_month",
         "first_order_category",
-    )
-    seconds = fact.where(F.col("order_number") == 2).select(
-        "customer_id", F.col("days_since_prev_order").alias("days_to_second_order")
-    )
-    return firsts.join(seconds, "customer_id", "left").withColumn(
-        "is_one_and_done", F.col("customer_total_orders") == 1
+    ]
+    return (
+        fact.where(F.col("order_number") <= 2)
+        .groupBy("customer_id")
+        .agg(
+            *[F.max(F.when(first, F.col(c))).alias(c) for c in kept],
+            F.max(F.when(F.col("order_number") == 2, F.col("days_since_prev_order"))).alias("days_to_second_order"),
+        )
+        .withColumn("is_one_and_done", F.col("customer_total_orders") == 1)
     )
 
 

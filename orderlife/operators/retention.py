@@ -70,17 +70,17 @@ def retention_by_region(fact: DataFrame) -> DataFrame:
 def retention_windows(fact: DataFrame, days: tuple[int, ...] = (30, 60, 90)) -> DataFrame:
     """Share of all customers whose second order came within N days of the first (inclusive).
 
-    No row at all when nobody has a second order.
+    One pass over the first two orders of each customer. No row at all when
+    nobody has a second order.
     """
-    seconds = fact.where(F.col("order_number") == 2).agg(
-        F.count("*").alias("_seconds"),
-        *[count_true(F.col("days_since_prev_order") <= n).alias(f"_within_{n}") for n in days],
+    second = F.col("order_number") == 2
+    counts = fact.where(F.col("order_number") <= 2).agg(
+        count_true(F.col("order_number") == 1).alias("_customers"),
+        count_true(second).alias("_seconds"),
+        *[count_true(second & (F.col("days_since_prev_order") <= n)).alias(f"_within_{n}") for n in days],
     )
-    total = customer_rows(fact).agg(F.count("*").alias("_customers"))
-    return (
-        seconds.where(F.col("_seconds") > 0)
-        .crossJoin(total)
-        .select(*[pct(F.col(f"_within_{n}"), F.col("_customers")).alias(f"retained_{n}d") for n in days])
+    return counts.where(F.col("_seconds") > 0).select(
+        *[pct(F.col(f"_within_{n}"), F.col("_customers")).alias(f"retained_{n}d") for n in days]
     )
 
 
@@ -153,12 +153,15 @@ def churn_by_order_number(fact: DataFrame) -> DataFrame:
 
 
 def order_funnel(fact: DataFrame) -> DataFrame:
-    """Customers reaching each order number as a share of the first and previous step, with churn change."""
-    steps = churn_by_order_number(fact)
+    """Customers reaching each order number as a share of the first and previous step, with churn change.
+
+    The windows run over the aggregated steps (one row per order number).
+    """
     by_k = Window.orderBy("order_number")
-    first = steps.where(F.col("order_number") == 1).select(F.col("customers_reached").alias("_first"))
+    whole = Window.partitionBy()
     return (
-        steps.crossJoin(first)
+        churn_by_order_number(fact)
+        .withColumn("_first", F.max(F.when(F.col("order_number") == 1, F.col("customers_reached"))).over(whole))
         .withColumn("_prev_reached", F.lag("customers_reached").over(by_k))
         .withColumn("_prev_churn", F.lag("churn_rate").over(by_k))
         .select(
@@ -174,18 +177,21 @@ def order_funnel(fact: DataFrame) -> DataFrame:
 
 
 def _cohort_returns(fact: DataFrame, months: tuple[int, ...]) -> DataFrame:
-    """Per cohort: its size and, for each k, the customers with an order exactly k calendar months later."""
+    """Per cohort: its size, the customers with an order exactly k calendar months later, and the latest order date.
+
+    One pass: first reduce to one row per customer (partial aggregation keeps a
+    customer with many orders cheap), then count per cohort.
+    """
     offset = month_offset(F.col("order_date"), F.col("cohort_month"))
-    hits = (
-        fact.where(F.col("order_date").isNotNull())
-        .select("customer_id", "cohort_month", offset.alias("_offset"))
-        .where(F.col("_offset").isin(*months))
-        .distinct()
-        .groupBy("cohort_month")
-        .agg(*[count_true(F.col("_offset") == k).alias(f"_hits_{k}") for k in months])
+    per_customer = fact.groupBy("customer_id", "cohort_month").agg(
+        *[F.max(F.coalesce(offset == k, F.lit(False))).alias(f"_at_{k}") for k in months],
+        F.max("order_date").alias("_latest"),
+    )
+    return per_customer.groupBy("cohort_month").agg(
+        F.count("*").alias("total_customers"),
+        *[count_true(F.col(f"_at_{k}")).alias(f"_hits_{k}") for k in months],
+        F.max("_latest").alias("_latest"),
     )
-    sizes = customer_rows(fact).groupBy("cohort_month").agg(F.count("*").alias("total_customers"))
-    return sizes.join(hits, "cohort_month", "left")
 
 
 def cohort_retention(fact: DataFrame, months: tuple[int, ...] = RETURN_MONTHS) -> DataFrame:
@@ -212,11 +218,12 @@ def cohort_maturity(
     """
     joined = _cohort_returns(fact, months)
     if as_of is None:
-        as_of_df = fact.agg(F.max("order_date").alias("_as_of"))
+        # One row per cohort, so an unpartitioned window is cheap.
+        as_of_col = F.max("_latest").over(Window.partitionBy())
     else:
-        as_of_df = fact.sparkSession.range(1).select(F.lit(as_of).cast("date").alias("_as_of"))
+        as_of_col = F.lit(as_of).cast("date")
     observed = month_offset(F.col("_as_of"), F.col("cohort_month")).cast("int")
-    rows = joined.crossJoin(as_of_df).withColumn("months_observed", observed)
+    rows = joined.withColumn("_as_of", as_of_col).withColumn("months_observed", observed)
     return rows.orderBy("cohort_month").select(
         F.date_format("cohort_month", "yyyy-MM").alias("cohort_month"),
         "total_customers",
@@ -234,9 +241,9 @@ def cohort_maturity(
 
 def channel_loyalty_gap(by_channel: DataFrame) -> DataFrame:
     """Each channel's one-order share against the best (lowest) channel, in points and as a ratio."""
-    best = by_channel.agg(F.min("customer_pct").alias("best_pct"))
+    # One row per channel, so an unpartitioned window is cheap.
     return (
-        by_channel.crossJoin(best)
+        by_channel.withColumn("best_pct", F.min("customer_pct").over(Window.partitionBy()))
         .select(
             "acquisition_channel",
             "customer_pct",
@@ -248,7 +255,7 @@ def channel_loyalty_gap(by_channel: DataFrame) -> DataFrame:
     )
 
 
-def approx_one_and_done_by_channel(fact: DataFrame, rsd: float = 0.005) -> DataFrame:
+def approx_one_and_done_by_channel(fact: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Approximate customers and one-order customers per channel, straight from order rows.
 
     HyperLogLog sketches merge map-side, so no per-customer shuffle is needed;

@@ -20,12 +20,13 @@ without expanding its orders.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlife.functions import mean_money, pct, quartile_tile, tile_first_rank
 from orderlife.operators.fact import customer_rows
 from orderlife.operators.ranking import global_positions
+from orderlife.sources.store import ensure_checkpoint_dir
 
 SEGMENTS: tuple[str, ...] = ("Champion", "Loyal", "At Risk", "Lost", "Potential")
 TILES = 4
@@ -44,7 +45,10 @@ def segment_label(r: Column | str, f: Column | str, m: Column | str) -> Column:
 
 
 def _customer_metrics(fact: DataFrame) -> DataFrame:
-    return customer_rows(fact).select("customer_id", "last_order_date", "customer_total_orders", "customer_ltv")
+    """One row per customer with its three metrics, checkpointed once so the three rankings share it."""
+    ensure_checkpoint_dir(fact.sparkSession)
+    metrics = customer_rows(fact).select("customer_id", "last_order_date", "customer_total_orders", "customer_ltv")
+    return metrics.checkpoint(eager=True)
 
 
 def rfm_customer_scores(fact: DataFrame) -> DataFrame:
@@ -144,9 +148,9 @@ def rfm_segment_profile(scores: DataFrame) -> DataFrame:
     per_segment = scores.groupBy("customer_segment").agg(
         F.count("*").alias("customers"), F.sum("customer_ltv").alias("_ltv"), F.count("customer_ltv").alias("_n")
     )
-    total = scores.agg(F.count("*").alias("_all"))
+    # At most five segment rows, so an unpartitioned window is cheap.
     return (
-        per_segment.crossJoin(F.broadcast(total))
+        per_segment.withColumn("_all", F.sum("customers").over(Window.partitionBy()))
         .select(
             "customer_segment",
             "customers",
