@@ -39,6 +39,15 @@ FALSE_WORDS = ("f", "false", "n", "no", "0")
 NO_CAMPAIGN = "No Campaign"
 
 
+def drop_copies(df: DataFrame, key: list[str]) -> DataFrame:
+    """Keep one row per ``key`` of a table whose rows equal in ``key`` are copies of one row.
+
+    For such tables this equals ``distinct()``, but only the key is compared, so a
+    query that uses a few columns reads and shuffles only those.
+    """
+    return df.dropDuplicates(key)
+
+
 def _exact_then(col: Column, mapping: Mapping[str, str], otherwise: Column) -> Column:
     expr = None
     for raw, clean in mapping.items():
@@ -100,7 +109,7 @@ def clean_customer_labels(customers: DataFrame) -> DataFrame:
 
 def stage_customers(customers: DataFrame, orders: DataFrame) -> DataFrame:
     """Staged customers: identical repeats removed, signup repaired, labels cleaned."""
-    return clean_customer_labels(repair_signup_dates(customers.distinct(), orders))
+    return clean_customer_labels(repair_signup_dates(drop_copies(customers, ["customer_id"]), orders))
 
 
 def clean_orders(orders: DataFrame) -> DataFrame:
@@ -110,7 +119,7 @@ def clean_orders(orders: DataFrame) -> DataFrame:
 
 def stage_orders(orders: DataFrame) -> DataFrame:
     """Staged orders: identical repeats removed, then channel and status cleaned."""
-    return clean_orders(orders.distinct())
+    return clean_orders(drop_copies(orders, ["order_id"]))
 
 
 def stage_discounts(discounts: DataFrame) -> DataFrame:
@@ -137,4 +146,4 @@ def clean_tickets(tickets: DataFrame) -> DataFrame:
 
 def stage_tickets(tickets: DataFrame) -> DataFrame:
     """Staged tickets: identical repeats removed, type normalised, resolved parsed."""
-    return clean_tickets(tickets.distinct())
+    return clean_tickets(drop_copies(tickets, ["ticket_id"]))

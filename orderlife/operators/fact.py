@@ -27,7 +27,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderlife.operators.cleaning import COMPLETED, clean_orders, is_completed, stage_customers
+from orderlife.operators.cleaning import COMPLETED, clean_orders, drop_copies, is_completed, stage_customers
 
 # Orders without a date sort after every dated order.
 _NO_DATE = "9999-12-31"
@@ -92,7 +92,9 @@ def completed_orders_by_day(raw_orders: DataFrame, status: str = COMPLETED) -> D
     Adds the column ``_day`` (order_date, or a far-future date when NULL).
     """
     keyed = raw_orders.withColumn("_day", _day_key())
-    deduped = keyed.repartition("customer_id", "_day").distinct()
+    # Copies share order_id, so one row per (customer, day, order) is one per distinct row;
+    # grouping on a superset of the partitioning keys adds no shuffle.
+    deduped = drop_copies(keyed.repartition("customer_id", "_day"), ["customer_id", "_day", "order_id"])
     return clean_orders(deduped).where(F.col("order_status") == F.lit(status))
 
 
@@ -233,7 +235,7 @@ def fact_dropped_customers(
     raw_orders: DataFrame, raw_customers: DataFrame, items: DataFrame, products: DataFrame
 ) -> DataFrame:
     """Customers with completed orders who are missing from the fact because no such order has a usable line."""
-    completed = clean_orders(raw_orders.distinct()).where(F.col("order_status") == F.lit(COMPLETED))
+    completed = clean_orders(drop_copies(raw_orders, ["order_id"])).where(F.col("order_status") == F.lit(COMPLETED))
     known = raw_customers.select("customer_id").distinct()
     usable_orders = items.select("order_id", "product_id").join(
         products.select("product_id"), "product_id", "left_semi"
