@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlife.operators import cleaning, dimensions, fact as fact_ops, quality, retention, rfm, value
+from orderlife.operators import aftersales, cleaning, dimensions, fact as fact_ops, quality, retention, rfm, value
 from orderlife.plans import pipeline
 from orderlife.streaming import orders as streams
 from orderlife.sources.raw import RawTables
@@ -301,3 +301,15 @@ def streaming_ticket_quarantine(spark: SparkSession, data_dir: str) -> DataFrame
     )
     streams.quarantine_tickets(tickets, raw_tables(spark, data_dir).customers, out, ck)
     return streams.read_rejected_tickets(spark, out)
+
+
+# ---- after-sales ---------------------------------------------------------------------
+
+
+def refund_rate_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    raw = raw_tables(spark, data_dir)
+    return aftersales.refund_rate_by_category(raw.items, raw.products, raw.refunds)
+
+
+def ticket_resolution_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    return aftersales.ticket_resolution_by_type(cleaning.stage_tickets(raw_tables(spark, data_dir).tickets))

@@ -1,6 +1,14 @@
 """Raw inputs (declared schemas, tolerant reads) and stored tables."""
 
-from orderlife.sources.raw import RawTables, apply_column_defaults, conform, read_raw, read_table, table_path
+from orderlife.sources.raw import (
+    RawTables,
+    apply_column_defaults,
+    conform,
+    read_raw,
+    read_table,
+    register_raw_views,
+    table_path,
+)
 from orderlife.sources.schemas import RAW_TABLES, RULES, TABLE_COLUMNS, column_names, key_column, schema_of
 from orderlife.sources.store import Warehouse, ensure_checkpoint_dir, shared_root
 
@@ -17,6 +25,7 @@ __all__ = [
     "key_column",
     "read_raw",
     "read_table",
+    "register_raw_views",
     "schema_of",
     "shared_root",
     "table_path",

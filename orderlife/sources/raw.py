@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlife.sources.schemas import DEFAULTED_COLUMNS, TABLE_COLUMNS, spark_type
+from orderlife.sources.schemas import DEFAULTED_COLUMNS, RAW_TABLES, TABLE_COLUMNS, spark_type
 
 
 def table_path(data_dir: str, name: str, fmt: str = "parquet") -> str:
@@ -104,3 +104,15 @@ class RawTables:
     @property
     def tickets(self) -> DataFrame:
         return self["customer_support_tickets"]
+
+
+def register_raw_views(spark: SparkSession, data_dir: str, prefix: str = "raw_", fmt: str = "parquet") -> list[str]:
+    """Register each raw table of ``data_dir`` as a temporary view ``<prefix><name>`` for SQL users.
+
+    The views are lazy reads under the declared schemas; returns the view names.
+    """
+    names = []
+    for name in RAW_TABLES:
+        read_raw(spark, data_dir, name, fmt).createOrReplaceTempView(f"{prefix}{name}")
+        names.append(f"{prefix}{name}")
+    return names

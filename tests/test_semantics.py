@@ -162,3 +162,29 @@ def test_conform_defaults_missing_money_columns(spark):
     row = conform(df, "shop_orders").first()
     assert row.discount_amount == D("0.00") and row.shipping_cost == D("0.00") and row.payment_fee == D("0.00")
     assert row.net_revenue is None and row.order_status is None
+
+
+def test_raw_views_for_sql(spark):
+    from conftest import data_dir
+    from orderlife.sources import register_raw_views
+
+    names = register_raw_views(spark, data_dir("sf0.001"))
+    assert "raw_shop_orders" in names
+    n = spark.sql("SELECT count(*) FROM raw_shop_orders").first()[0]
+    assert n == spark.read.parquet(data_dir("sf0.001") + "/shop_orders.parquet").count()
+
+
+def test_csv_input_reads_under_declared_schema(spark, tmp_path):
+    from orderlife.sources import read_table
+
+    # Made-up rows: one unreadable date and one unreadable amount become NULL.
+    path = tmp_path / "orders.csv"
+    path.write_text(
+        "order_id,customer_id,order_date,gross_revenue,net_revenue,order_status\n"
+        "1,7,2024-01-02,10.50,10.50,Completed\n"
+        "2,7,not-a-date,abc,3.00,cancel\n"
+    )
+    rows = read_table(spark, str(path), "shop_orders", "csv").orderBy("order_id").collect()
+    assert rows[0].order_date == date(2024, 1, 2) and rows[0].gross_revenue == D("10.50")
+    assert rows[1].order_date is None and rows[1].gross_revenue is None
+    assert rows[1].discount_amount == D("0.00")
