@@ -20,6 +20,7 @@ from orderlife.sources.store import Warehouse
 
 
 def raw_tables(spark: SparkSession, data_dir: str) -> RawTables:
+    """Lazy access to the seven raw tables of ``data_dir``."""
     return RawTables(spark, data_dir)
 
 
@@ -30,6 +31,7 @@ def lifecycle_fact(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def staged_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staged customers (lazy): repeats removed, signup dates repaired, labels cleaned."""
     raw = raw_tables(spark, data_dir)
     return cleaning.stage_customers(raw.customers, raw.orders)
 
@@ -38,34 +40,41 @@ def staged_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def apply_column_defaults(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw orders with any missing defaulted money column added as 0; present columns unchanged."""
     return raw_tables(spark, data_dir).orders
 
 
 def audit_raw_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Violation counts of key, reference, required-value, range and length rules over the raw tables."""
     raw = raw_tables(spark, data_dir)
     return quality.audit_raw_tables({name: raw[name] for name in RAW_TABLES})
 
 
 def stage_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store staged customers, replacing the previous copy, and return the stored table."""
     return Warehouse.for_input(spark, data_dir).write(staged_customers(spark, data_dir), "stg_customers")
 
 
 def stage_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store staged orders (repeats removed, channel and status cleaned), replacing the previous copy."""
     staged = cleaning.stage_orders(raw_tables(spark, data_dir).orders)
     return Warehouse.for_input(spark, data_dir).write(staged, "stg_orders")
 
 
 def stage_discounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store staged discounts with a campaign name on every row, replacing the previous copy."""
     staged = cleaning.stage_discounts(raw_tables(spark, data_dir).discounts)
     return Warehouse.for_input(spark, data_dir).write(staged, "stg_discounts")
 
 
 def stage_tickets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store staged tickets (repeats removed, type normalised, resolved parsed), replacing the previous copy."""
     staged = cleaning.stage_tickets(raw_tables(spark, data_dir).tickets)
     return Warehouse.for_input(spark, data_dir).write(staged, "stg_tickets")
 
 
 def quarantine_bad_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store clean and quarantined raw orders side by side; return the quarantined rows with their reasons."""
     raw = raw_tables(spark, data_dir)
     wh = Warehouse.for_input(spark, data_dir)
     tagged = quality.order_rule_reasons(raw.customers.select("customer_id").distinct(), raw.orders)
@@ -75,6 +84,7 @@ def quarantine_bad_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ticket_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store loadable and rejected raw tickets side by side; return the rejected rows with their first reason."""
     raw = raw_tables(spark, data_dir)
     wh = Warehouse.for_input(spark, data_dir)
     tagged = wh.write(quality.ticket_reason(raw.customers.select("customer_id").distinct(), raw.tickets), "tickets_screened")
@@ -83,41 +93,50 @@ def ticket_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def orders_before_signup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count raw orders dated before their customer's raw signup date."""
     raw = raw_tables(spark, data_dir)
     return quality.orders_before_signup(raw.orders, raw.customers)
 
 
 def orphaned_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count raw orders whose customer is NULL or unknown."""
     raw = raw_tables(spark, data_dir)
     return quality.orphaned_orders(raw.orders, raw.customers)
 
 
 def critical_nulls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count NULL order dates, customer ids and statuses in the raw orders."""
     return quality.critical_nulls(raw_tables(spark, data_dir).orders)
 
 
 def status_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Frequency of each raw status spelling, largest first."""
     return quality.status_counts(raw_tables(spark, data_dir).orders)
 
 
 def order_date_range(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First and last raw order date."""
     return quality.order_date_range(raw_tables(spark, data_dir).orders)
 
 
 def same_day_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customer-days with more than one raw order row, for review."""
     return quality.same_day_orders(raw_tables(spark, data_dir).orders)
 
 
 def signup_repair_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers whose signup date the staging repair moves, with old and new dates."""
     raw = raw_tables(spark, data_dir)
     return quality.signup_repair_report(raw.customers, raw.orders)
 
 
 def status_mapping_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each raw status spelling with its cleaned value and whether it counts as completed."""
     return quality.status_mapping_report(raw_tables(spark, data_dir).orders)
 
 
 def fact_dropped_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers with completed orders who drop out of the fact for lack of a usable order line."""
     raw = raw_tables(spark, data_dir)
     return fact_ops.fact_dropped_customers(raw.orders, raw.customers, raw.items, raw.products)
 
@@ -126,20 +145,24 @@ def fact_dropped_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def build_fact_customer_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the lifecycle fact from the raw tables and store it, replacing the previous copy."""
     wh = Warehouse.for_input(spark, data_dir)
     return wh.write(lifecycle_fact(spark, data_dir), "fact_customer_orders")
 
 
 def preview_fact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten fact rows with the smallest order_id, for a person to inspect."""
     return fact_ops.preview_fact(lifecycle_fact(spark, data_dir))
 
 
 def dominant_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Category of each order's single most valuable line."""
     raw = raw_tables(spark, data_dir)
     return fact_ops.dominant_category(raw.items, raw.products)
 
 
 def customer_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per fact customer with order count, dates, lifetime value, cohort and time to second order."""
     return fact_ops.customer_summary(lifecycle_fact(spark, data_dir))
 
 
@@ -182,23 +205,28 @@ rfm_customer_scores = _on_fact(rfm.rfm_customer_scores)
 
 
 def rfm_segment_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Scored rows per segment of the order-weighted RFM table."""
     return rfm.rfm_segment_counts(rfm.rfm_segments(lifecycle_fact(spark, data_dir)))
 
 
 def channel_rfm_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order-weighted RFM rows per acquisition channel and segment."""
     scored = rfm.rfm_segments(lifecycle_fact(spark, data_dir))
     return rfm.channel_rfm_breakdown(scored, staged_customers(spark, data_dir))
 
 
 def channel_rfm_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Acquisition channel by segment matrix of the order-weighted RFM rows."""
     return rfm.channel_rfm_matrix(channel_rfm_breakdown(spark, data_dir))
 
 
 def rfm_segment_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers, share and mean lifetime value of each per-customer RFM segment."""
     return rfm.rfm_segment_profile(rfm.rfm_customer_scores(lifecycle_fact(spark, data_dir)))
 
 
 def rfm_quartile_boundaries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Value range of each per-customer RFM tile."""
     return rfm.rfm_quartile_boundaries(rfm.rfm_customer_scores(lifecycle_fact(spark, data_dir)))
 
 
@@ -208,32 +236,39 @@ def approx_rfm_boundaries(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def segment_audience(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Win-back and nurture campaign lists from the per-customer RFM segments."""
     scores = rfm.rfm_customer_scores(lifecycle_fact(spark, data_dir))
     return value.segment_audience(scores, staged_customers(spark, data_dir))
 
 
 def revenue_opportunity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated revenue from converting campaign audiences into returning customers."""
     fact = lifecycle_fact(spark, data_dir)
     return value.revenue_opportunity(value.kpi_summary(fact), rfm.rfm_customer_scores(fact))
 
 
 def channel_loyalty_gap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each channel's one-order share against the best channel's."""
     return retention.channel_loyalty_gap(retention.one_and_done_by_channel(lifecycle_fact(spark, data_dir)))
 
 
 def dim_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customer dimension: distinct staged customers, buyers or not."""
     return dimensions.dim_customers(staged_customers(spark, data_dir))
 
 
 def dim_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Product dimension: distinct products."""
     return dimensions.dim_products(raw_tables(spark, data_dir).products)
 
 
 def dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Date dimension spanning the fact's first to last order date."""
     return dimensions.dim_date_for(lifecycle_fact(spark, data_dir))
 
 
 def approx_monthly_active_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate distinct buyers of completed orders per calendar month."""
     return dimensions.approx_monthly_active_customers(raw_tables(spark, data_dir).orders)
 
 
@@ -241,10 +276,12 @@ def approx_monthly_active_customers(spark: SparkSession, data_dir: str) -> DataF
 
 
 def ingest_raw_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store each raw input under its declared schema and report rows, distinct keys and NULL keys."""
     return pipeline.ingest_raw_files(spark, data_dir, Warehouse.for_input(spark, data_dir))
 
 
 def publish_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the three dimensions and six marts for reporting and report their row counts."""
     wh = Warehouse.for_input(spark, data_dir)
     raw = raw_tables(spark, data_dir)
     wh.write(raw.products, "raw_products")
@@ -254,6 +291,7 @@ def publish_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def lifecycle_full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the stored batch from raw files to the star schema, resuming after a stop; return the stored fact."""
     return pipeline.lifecycle_full_refresh(spark, data_dir, Warehouse.for_input(spark, data_dir))
 
 
@@ -270,24 +308,28 @@ def _orders_stream(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def streaming_order_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep staged orders current from raw order files as they arrive; return the stored table."""
     out, ck = _stream_dirs(spark, data_dir, "order_ingest")
     streams.ingest_orders(_orders_stream(spark, data_dir), out, ck)
     return spark.read.parquet(out)
 
 
 def streaming_status_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running count of each raw status spelling over arriving order files."""
     out, ck = _stream_dirs(spark, data_dir, "status_counts")
     streams.running_status_counts(_orders_stream(spark, data_dir), out, ck)
     return spark.read.parquet(out).select("order_status", "count")
 
 
 def streaming_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running daily completed orders, buyers and revenue over arriving order files."""
     out, ck = _stream_dirs(spark, data_dir, "daily_revenue")
     streams.running_daily_revenue(_orders_stream(spark, data_dir), out, ck)
     return streams.read_daily_revenue(spark, out)
 
 
 def streaming_fact_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep the lifecycle fact current as order files arrive, rebuilding only touched customers."""
     out, ck = _stream_dirs(spark, data_dir, "fact_refresh")
     raw = raw_tables(spark, data_dir)
     streams.refresh_fact(_orders_stream(spark, data_dir), raw.customers, raw.items, raw.products, out, ck)
@@ -295,6 +337,7 @@ def streaming_fact_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def streaming_ticket_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load arriving ticket files, quarantining rows that cannot be loaded; return the rejected rows."""
     out, ck = _stream_dirs(spark, data_dir, "ticket_quarantine")
     tickets = streams.read_stream(
         spark, data_dir, "customer_support_tickets", file_glob="customer_support_tickets.parquet"
@@ -307,9 +350,11 @@ def streaming_ticket_quarantine(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def refund_rate_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Order lines, refunds and refunded value per product category."""
     raw = raw_tables(spark, data_dir)
     return aftersales.refund_rate_by_category(raw.items, raw.products, raw.refunds)
 
 
 def ticket_resolution_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tickets, resolved share and mean days to resolve per cleaned ticket type."""
     return aftersales.ticket_resolution_by_type(cleaning.stage_tickets(raw_tables(spark, data_dir).tickets))

@@ -10,6 +10,7 @@ left in place.
 
 from __future__ import annotations
 
+import hashlib
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +21,9 @@ from orderlife.sources.raw import read_raw
 from orderlife.sources.schemas import RAW_TABLES, key_column
 from orderlife.sources.store import Warehouse
 
+# Bumped whenever a step's output changes, so markers left by older code are not trusted.
+PIPELINE_VERSION = "1"
+
 STAR_TABLES = (
     "dim_customers",
     "dim_products",
@@ -105,12 +109,19 @@ def publish_star_schema(wh: Warehouse) -> DataFrame:
     return spark.createDataFrame(counts, "table_name string, row_count bigint")
 
 
+def input_key(spark: SparkSession, data_dir: str) -> str:
+    files = sorted(f for name in RAW_TABLES for f in read_raw(spark, data_dir, name).inputFiles())
+    digest = hashlib.sha1("\n".join(files).encode()).hexdigest()[:16]
+    return f"v{PIPELINE_VERSION}-{digest}"
+
+
 def lifecycle_full_refresh(spark: SparkSession, data_dir: str, wh: Warehouse, run_key: str | None = None) -> DataFrame:
     """Run ingest, audit, staging, fact and star schema in order; resume after a stop; return the stored fact.
 
-    ``run_key`` identifies the input; a different key recomputes every step.
+    ``run_key`` identifies the input; a different key recomputes every step. By
+    default it is the pipeline version plus the list of input files.
     """
-    key = run_key or data_dir
+    key = run_key or input_key(spark, data_dir)
     steps = [
         ("ingest", lambda: ingest_raw_files(spark, data_dir, wh).collect()),
         ("audit", lambda: audit(wh)),

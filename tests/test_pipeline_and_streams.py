@@ -126,10 +126,11 @@ def test_full_refresh_resumes_and_reruns(spark, duck):
     wh = Warehouse(spark, _scratch())
     folder = data_dir(SMALL)
     # A run that stopped after ingesting and auditing.
+    key = pipeline.input_key(spark, folder)
     pipeline.ingest_raw_files(spark, folder, wh).collect()
-    wh.mark_done("ingest", folder)
+    wh.mark_done("ingest", key)
     pipeline.audit(wh)
-    wh.mark_done("audit", folder)
+    wh.mark_done("audit", key)
     first = pipeline.lifecycle_full_refresh(spark, folder, wh)
     expected = _expected(duck, sql.FACT_CUSTOMER_ORDERS_SQL)
     assert_same_rows(rows_of_spark(first), expected)
