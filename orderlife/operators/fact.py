@@ -24,10 +24,12 @@ combines map-side before shuffling.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderlife.operators.cleaning import COMPLETED, clean_orders, drop_copies, is_completed, stage_customers
+from orderlife.operators.cleaning import COMPLETED, clean_orders, clean_status, drop_copies, is_completed, stage_customers
+from orderlife.operators.ranking import global_positions
+from orderlife.sources.store import ensure_checkpoint_dir
 
 # Orders without a date sort after every dated order.
 _NO_DATE = "9999-12-31"
@@ -63,7 +65,7 @@ FACT_COLUMNS: list[str] = [
 CUSTOMER_COLUMNS = ["signup_date", "segment", "country", "acquisition_channel", "gender", "age_group"]
 
 
-def _day_key() -> F.Column:
+def _day_key() -> Column:
     return F.coalesce(F.col("order_date"), F.lit(_NO_DATE).cast("date"))
 
 
@@ -85,26 +87,63 @@ def dominant_category(items: DataFrame, products: DataFrame) -> DataFrame:
     return lines.groupBy("order_id").agg(F.min_by("category", rank_key).alias("dominant_category"))
 
 
-def completed_orders_by_day(raw_orders: DataFrame, status: str = COMPLETED) -> DataFrame:
+# A (customer, day) with more completed orders than this is spread over several tasks.
+HOT_DAY_ROWS = 1_000_000
+
+
+def _spread_hot_days(keyed: DataFrame, completed: Column, hot_rows: int) -> tuple[DataFrame, bool]:
+    """Partition orders (with ``_day``) by (customer_id, day), splitting hot days into pieces.
+
+    A customer-day with more than ``hot_rows`` completed rows gets ``_hot`` true
+    and its orders are hashed over ``ceil(rows / hot_rows)`` pieces, so no task
+    holds more than about ``hot_rows`` of them. The hot-day table has at most
+    (rows / hot_rows) rows, which bounds its broadcast; it is checkpointed so
+    the counting pass runs once. Returns the partitioned rows and whether any
+    day was hot; without hot days the partitioning is plain (customer_id, _day).
+    """
+    counts = keyed.where(completed).groupBy("customer_id", "_day").agg(F.count("*").alias("_rows"))
+    hot = counts.where(F.col("_rows") > hot_rows).select(
+        "customer_id", "_day", F.ceil(F.col("_rows") / F.lit(hot_rows)).cast("long").alias("_pieces")
+    )
+    ensure_checkpoint_dir(keyed.sparkSession)
+    hot = hot.checkpoint(eager=True)
+    if hot.isEmpty():
+        return keyed.withColumn("_hot", F.lit(False)).repartition("customer_id", "_day"), False
+    flagged = keyed.join(F.broadcast(hot), ["customer_id", "_day"], "left").withColumns(
+        {
+            "_hot": F.col("_pieces").isNotNull(),
+            "_piece": F.when(F.col("_pieces").isNotNull(), F.pmod(F.xxhash64("order_id"), F.col("_pieces"))).otherwise(
+                F.lit(0)
+            ),
+        }
+    )
+    return flagged.drop("_pieces").repartition("customer_id", "_day", "_piece"), True
+
+
+def completed_orders_by_day(
+    raw_orders: DataFrame, status: str = COMPLETED, hot_rows: int = HOT_DAY_ROWS
+) -> tuple[DataFrame, bool]:
     """Distinct, cleaned orders with the given status, partitioned by (customer_id, day).
 
     Deduplication and every later step of the fact share this one partitioning.
-    Adds the column ``_day`` (order_date, or a far-future date when NULL).
+    Adds ``_day`` (order_date, or a far-future date when NULL) and ``_hot``;
+    returns the rows and whether any customer-day was split (see ``_spread_hot_days``).
     """
     keyed = raw_orders.withColumn("_day", _day_key())
+    spread, has_hot = _spread_hot_days(keyed, clean_status("order_status") == F.lit(status), hot_rows)
+    key = ["customer_id", "_day", "_piece", "order_id"] if has_hot else ["customer_id", "_day", "order_id"]
     # Copies share order_id, so one row per (customer, day, order) is one per distinct row;
     # grouping on a superset of the partitioning keys adds no shuffle.
-    deduped = drop_copies(keyed.repartition("customer_id", "_day"), ["customer_id", "_day", "order_id"])
-    return clean_orders(deduped).where(F.col("order_status") == F.lit(status))
+    deduped = drop_copies(spread, key)
+    return clean_orders(deduped).where(F.col("order_status") == F.lit(status)), has_hot
 
 
-def completed_from_staged(staged_orders: DataFrame, status: str = COMPLETED) -> DataFrame:
+def completed_from_staged(
+    staged_orders: DataFrame, status: str = COMPLETED, hot_rows: int = HOT_DAY_ROWS
+) -> tuple[DataFrame, bool]:
     """Completed orders of an already staged (distinct, cleaned) order table, keyed by (customer_id, day)."""
-    return (
-        staged_orders.where(F.col("order_status") == F.lit(status))
-        .withColumn("_day", _day_key())
-        .repartition("customer_id", "_day")
-    )
+    keyed = staged_orders.where(F.col("order_status") == F.lit(status)).withColumn("_day", _day_key())
+    return _spread_hot_days(keyed, F.lit(True), hot_rows)
 
 
 def _customer_days(completed: DataFrame) -> DataFrame:
@@ -144,16 +183,45 @@ def _first_categories(order_keys: DataFrame, dominant: DataFrame) -> DataFrame:
     )
 
 
+def _number_within_day(completed: DataFrame, has_hot: bool) -> DataFrame:
+    """Add ``_within``: an order's 1-based place among its customer's orders of the same day, by order_id.
+
+    Ordinary days are numbered by a window over their (customer, day)
+    partition. Hot days are numbered exactly from global positions of their
+    orders (range partitioned, so a hot day spans many tasks) minus the
+    position of the day's first order; that table of day starts has one row
+    per hot day and is broadcast.
+    """
+    by_day = Window.partitionBy("customer_id", "_day").orderBy("order_id")
+    if not has_hot:
+        return completed.withColumn("_within", F.row_number().over(by_day))
+    cool = completed.where(~F.col("_hot")).withColumn(
+        "_within", F.row_number().over(Window.partitionBy("customer_id", "_day", "_piece").orderBy("order_id"))
+    )
+    warm = completed.where(F.col("_hot"))
+    positions = global_positions(
+        warm.select("customer_id", "_day", "order_id"),
+        [F.col("customer_id").asc(), F.col("_day").asc(), F.col("order_id").asc()],
+    )
+    starts = positions.groupBy("customer_id", "_day").agg(F.min("_start").alias("_day_start"))
+    ranks = positions.join(F.broadcast(starts), ["customer_id", "_day"]).select(
+        "customer_id", "_day", "order_id", (F.col("_start") - F.col("_day_start") + 1).cast("int").alias("_within")
+    )
+    return cool.unionByName(warm.join(ranks, ["customer_id", "_day", "order_id"]))
+
+
 def fact_from_parts(
     completed: DataFrame,
     staged_customers: DataFrame,
     dominant: DataFrame,
     order_keys: DataFrame | None = None,
+    has_hot: bool = False,
 ) -> DataFrame:
     """Assemble the fact from completed orders (with ``_day``), staged customers and dominant categories.
 
     ``order_keys`` optionally gives (customer_id, order_id, _day) of the completed
     orders from a cheaper source than ``completed`` (no deduplication needed).
+    ``has_hot`` says whether ``completed`` has customer-days split into pieces.
     """
     keys = completed if order_keys is None else order_keys
     per_day = (
@@ -161,11 +229,8 @@ def fact_from_parts(
         .join(_first_categories(keys, dominant), "customer_id")
         .join(staged_customers.select("customer_id", *CUSTOMER_COLUMNS), "customer_id")
     )
-    joined = completed.join(per_day, ["customer_id", "_day"])
-    within_day = F.row_number().over(Window.partitionBy("customer_id", "_day").orderBy("order_id"))
-    numbered = joined.withColumn("_within", within_day).withColumn(
-        "order_number", (F.col("_before") + F.col("_within")).cast("bigint")
-    )
+    joined = _number_within_day(completed, has_hot).join(per_day, ["customer_id", "_day"])
+    numbered = joined.withColumn("order_number", (F.col("_before") + F.col("_within")).cast("bigint"))
     gap = (
         F.when(F.col("order_number") == 1, F.lit(None))
         .when(F.col("order_date").isNull(), F.lit(None))
@@ -179,16 +244,20 @@ def fact_from_parts(
 
 
 def build_fact(
-    raw_orders: DataFrame, raw_customers: DataFrame, items: DataFrame, products: DataFrame
+    raw_orders: DataFrame,
+    raw_customers: DataFrame,
+    items: DataFrame,
+    products: DataFrame,
+    hot_rows: int = HOT_DAY_ROWS,
 ) -> DataFrame:
     """The lifecycle fact from the raw tables (staging included), one row per completed order."""
-    completed = completed_orders_by_day(raw_orders)
+    completed, has_hot = completed_orders_by_day(raw_orders, hot_rows=hot_rows)
     order_keys = (
         raw_orders.where(is_completed("order_status"))
         .select("customer_id", "order_id", _day_key().alias("_day"))
     )
     return fact_from_parts(
-        completed, stage_customers(raw_customers, raw_orders), dominant_category(items, products), order_keys
+        completed, stage_customers(raw_customers, raw_orders), dominant_category(items, products), order_keys, has_hot
     )
 
 

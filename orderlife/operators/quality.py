@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from orderlife.functions import count_true
 from orderlife.operators.cleaning import FALSE_WORDS, TRUE_WORDS, clean_status, stage_customers
-from orderlife.sources.schemas import RULES, key_column
+from orderlife.sources.schemas import RULES, TABLE_COLUMNS, key_column, spark_type
 
 AUDIT_SCHEMA = "table_name string, rule string, violations bigint"
 
@@ -216,3 +216,27 @@ def ticket_quarantine(tickets: DataFrame, customers: DataFrame) -> tuple[DataFra
     """Split raw tickets into (loadable rows, rejected rows with their first reason)."""
     tagged = ticket_reason(customers.select("customer_id").distinct(), tickets)
     return tagged.where(F.col("reason").isNull()).drop("reason"), tagged.where(F.col("reason").isNotNull())
+
+
+def check_type_bounds(df: DataFrame, name: str) -> DataFrame:
+    """Per declared column of table ``name``: values present in the input that do not fit the declared type.
+
+    ``df`` is the input as read, before conforming (for example CSV read as
+    text). A value counts when it is not NULL but casting it to the declared
+    type (bigint, int, date, decimal(p,s)) gives NULL, as for an unreadable date
+    or an amount with too many digits. One pass over the table.
+    """
+    checks = [
+        (col, F.col(col).isNotNull() & F.col(col).try_cast(spark_type(ddl)).isNull())
+        for col, ddl in TABLE_COLUMNS[name]
+        if col in df.columns and ddl != "string"
+    ]
+    if not checks:
+        return df.sparkSession.createDataFrame([], "table_name string, column string, violations bigint")
+    counts = df.agg(*[count_true(cond).alias(f"_c{i}") for i, (_, cond) in enumerate(checks)])
+    stacked = F.explode(
+        F.array(*[F.struct(F.lit(col).alias("column"), F.col(f"_c{i}").alias("violations")) for i, (col, _) in enumerate(checks)])
+    )
+    return counts.select(stacked.alias("_r")).select(
+        F.lit(name).alias("table_name"), F.col("_r.column").alias("column"), F.col("_r.violations").cast("bigint").alias("violations")
+    )

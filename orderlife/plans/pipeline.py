@@ -77,10 +77,12 @@ def stage(wh: Warehouse) -> None:
 def build_fact(wh: Warehouse) -> DataFrame:
     """The fact from the stored staged orders and customers and the raw lines and products."""
     raw = _raw(wh)
+    completed, has_hot = fact_ops.completed_from_staged(wh.read("stg_orders"))
     fact = fact_ops.fact_from_parts(
-        fact_ops.completed_from_staged(wh.read("stg_orders")),
+        completed,
         wh.read("stg_customers"),
         fact_ops.dominant_category(raw["order_items"], raw["products"]),
+        has_hot=has_hot,
     )
     return wh.write(fact, "fact_customer_orders")
 

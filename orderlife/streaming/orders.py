@@ -157,8 +157,9 @@ def refresh_fact(
         staged_orders = clean_orders(raw)
         order_ids = staged_orders.select("order_id").distinct()
         lines = items.join(order_ids, "order_id", "left_semi")
+        completed, has_hot = completed_from_staged(staged_orders)
         fact = fact_from_parts(
-            completed_from_staged(staged_orders), stage_customers(cust, raw), dominant_category(lines, products)
+            completed, stage_customers(cust, raw), dominant_category(lines, products), has_hot=has_hot
         ).withColumn("bucket", bucket)
         fact.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(fact_dir)
 

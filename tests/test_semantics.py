@@ -188,3 +188,18 @@ def test_csv_input_reads_under_declared_schema(spark, tmp_path):
     assert rows[0].order_date == date(2024, 1, 2) and rows[0].gross_revenue == D("10.50")
     assert rows[1].order_date is None and rows[1].gross_revenue is None
     assert rows[1].discount_amount == D("0.00")
+
+
+def test_type_bounds_count_unreadable_values(spark, tmp_path):
+    from orderlife.operators.quality import check_type_bounds
+
+    # Made-up rows: a bad date, an amount too wide for decimal(12,2) and a non-numeric id.
+    path = tmp_path / "orders_bad.csv"
+    path.write_text(
+        "order_id,customer_id,order_date,gross_revenue\n"
+        "1,7,2024-01-02,10.50\n"
+        "2,x,2024-13-40,12345678901234.00\n"
+    )
+    raw = spark.read.option("header", "true").csv(str(path))
+    got = {r.column: r.violations for r in check_type_bounds(raw, "shop_orders").collect()}
+    assert got == {"order_id": 0, "customer_id": 1, "order_date": 1, "gross_revenue": 1}
