@@ -27,7 +27,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderlife.operators.cleaning import COMPLETED, clean_orders, clean_status, drop_copies, is_completed, stage_customers
+from orderlife.operators.cleaning import COMPLETED, clean_orders, drop_copies, is_completed, stage_customers
 from orderlife.operators.ranking import global_positions
 from orderlife.sources.store import ensure_checkpoint_dir
 
@@ -94,7 +94,7 @@ HOT_DAY_ROWS = 1_000_000
 def _spread_hot_days(keyed: DataFrame, completed: Column, hot_rows: int) -> tuple[DataFrame, bool]:
     """Partition orders (with ``_day``) by (customer_id, day), splitting hot days into pieces.
 
-    A customer-day with more than ``hot_rows`` completed rows gets ``_hot`` true
+    A customer-day with more than ``hot_rows`` rows meeting ``completed`` gets ``_hot`` true
     and its orders are hashed over ``ceil(rows / hot_rows)`` pieces, so no task
     holds more than about ``hot_rows`` of them. The hot-day table has at most
     (rows / hot_rows) rows, which bounds its broadcast; it is checkpointed so
@@ -130,7 +130,9 @@ def completed_orders_by_day(
     returns the rows and whether any customer-day was split (see ``_spread_hot_days``).
     """
     keyed = raw_orders.withColumn("_day", _day_key())
-    spread, has_hot = _spread_hot_days(keyed, clean_status("order_status") == F.lit(status), hot_rows)
+    # Every raw row of a day bounds its completed orders from above, so counting all
+    # rows (two narrow columns, no status cleaning) is enough to decide where to split.
+    spread, has_hot = _spread_hot_days(keyed, F.lit(True), hot_rows)
     key = ["customer_id", "_day", "_piece", "order_id"] if has_hot else ["customer_id", "_day", "order_id"]
     # Copies share order_id, so one row per (customer, day, order) is one per distinct row;
     # grouping on a superset of the partitioning keys adds no shuffle.
