@@ -29,7 +29,6 @@ from pyspark.sql import functions as F
 
 from orderlife.operators.cleaning import COMPLETED, clean_orders, drop_copies, is_completed, stage_customers
 from orderlife.operators.ranking import global_positions
-from orderlife.sources.store import ensure_checkpoint_dir
 
 # Orders without a date sort after every dated order.
 _NO_DATE = "9999-12-31"
@@ -97,18 +96,21 @@ def _spread_hot_days(keyed: DataFrame, completed: Column, hot_rows: int) -> tupl
     A customer-day with more than ``hot_rows`` rows meeting ``completed`` gets ``_hot`` true
     and its orders are hashed over ``ceil(rows / hot_rows)`` pieces, so no task
     holds more than about ``hot_rows`` of them. The hot-day table has at most
-    (rows / hot_rows) rows, which bounds its broadcast; it is checkpointed so
-    the counting pass runs once. Returns the partitioned rows and whether any
+    (rows / hot_rows) rows, which bounds its broadcast; it is fetched in the
+    same job that counts, so the counting pass runs once. Returns the partitioned rows and whether any
     day was hot; without hot days the partitioning is plain (customer_id, _day).
     """
     counts = keyed.where(completed).groupBy("customer_id", "_day").agg(F.count("*").alias("_rows"))
-    hot = counts.where(F.col("_rows") > hot_rows).select(
+    hot_query = counts.where(F.col("_rows") > hot_rows).select(
         "customer_id", "_day", F.ceil(F.col("_rows") / F.lit(hot_rows)).cast("long").alias("_pieces")
     )
-    ensure_checkpoint_dir(keyed.sparkSession)
-    hot = hot.checkpoint(eager=True)
-    if hot.isEmpty():
+    # One job decides and fetches the hot days. The table is bounded by rows / hot_rows
+    # and is broadcast below, which takes it through the driver in any case; holding it
+    # as a local relation also cuts its lineage, so the counting pass never reruns.
+    hot_days = hot_query.collect()
+    if not hot_days:
         return keyed.withColumn("_hot", F.lit(False)).repartition("customer_id", "_day"), False
+    hot = keyed.sparkSession.createDataFrame(hot_days, hot_query.schema)
     flagged = keyed.join(F.broadcast(hot), ["customer_id", "_day"], "left").withColumns(
         {
             "_hot": F.col("_pieces").isNotNull(),
