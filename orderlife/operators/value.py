@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlife.functions import count_true, mean_money, pct, ratio, round_whole
+from orderlife.operators.cleaning import NO_CAMPAIGN
 from orderlife.operators.fact import customer_rows
 
 BUCKET_CAP = 5
@@ -200,3 +201,43 @@ def revenue_opportunity(
         F.sum("estimated_value").cast("decimal(22,2)").alias("estimated_value"),
     )
     return rows.unionByName(total).orderBy("_order").drop("_order")
+
+
+def campaign_orders(items: DataFrame, staged_discounts: DataFrame) -> DataFrame:
+    """Distinct ``order_id`` of orders with at least one line discounted under a named campaign.
+
+    A staged campaign name of 'No Campaign' (a missing name) or '' is not a campaign.
+    """
+    named = staged_discounts.where(~F.col("campaign_name").isin(NO_CAMPAIGN, "")).select("order_item_id")
+    return items.select("order_item_id", "order_id").join(named, "order_item_id", "left_semi").select("order_id").distinct()
+
+
+def discount_campaign_lift(fact: DataFrame, items: DataFrame, staged_discounts: DataFrame) -> DataFrame:
+    """Repeat-purchase rate of customers whose first order carried a campaign discount against the rest.
+
+    One row: customers and repeat share (percent ordering again) on each side,
+    and the lift in points (campaign minus other). The campaign orders are
+    matched to first orders only, by a join on order_id, so neither side is
+    collected or broadcast beyond Spark's own size-based choice.
+    """
+    first = customer_rows(fact).select("order_id", "customer_total_orders")
+    flagged = first.join(
+        campaign_orders(items, staged_discounts).withColumn("_campaign", F.lit(True)), "order_id", "left"
+    )
+    campaign = F.coalesce(F.col("_campaign"), F.lit(False))
+    repeat = F.col("customer_total_orders") > 1
+    counts = flagged.agg(
+        count_true(campaign).alias("campaign_customers"),
+        count_true(campaign & repeat).alias("_campaign_repeat"),
+        count_true(~campaign).alias("other_customers"),
+        count_true(~campaign & repeat).alias("_other_repeat"),
+    )
+    campaign_pct = pct(F.col("_campaign_repeat"), F.col("campaign_customers"))
+    other_pct = pct(F.col("_other_repeat"), F.col("other_customers"))
+    return counts.select(
+        "campaign_customers",
+        campaign_pct.alias("campaign_repeat_pct"),
+        "other_customers",
+        other_pct.alias("other_repeat_pct"),
+        (campaign_pct - other_pct).cast("decimal(6,2)").alias("lift_pts"),
+    )

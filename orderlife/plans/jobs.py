@@ -346,6 +346,14 @@ def streaming_ticket_quarantine(spark: SparkSession, data_dir: str) -> DataFrame
     return streams.read_rejected_tickets(spark, out)
 
 
+def discount_campaign_lift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repeat-purchase rate of customers whose first order had a campaign discount, against the rest."""
+    raw = raw_tables(spark, data_dir)
+    return value.discount_campaign_lift(
+        lifecycle_fact(spark, data_dir), raw.items, cleaning.stage_discounts(raw.discounts)
+    )
+
+
 # ---- after-sales ---------------------------------------------------------------------
 
 

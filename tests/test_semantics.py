@@ -13,7 +13,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from orderlife.functions import pct, quartile_tile, title_case
-from orderlife.operators import cleaning, fact as fact_ops, retention, rfm
+from orderlife.operators import cleaning, fact as fact_ops, retention, rfm, value
 from orderlife.operators.ranking import global_positions
 from orderlife.sources.raw import conform
 
@@ -203,3 +203,31 @@ def test_type_bounds_count_unreadable_values(spark, tmp_path):
     raw = spark.read.option("header", "true").csv(str(path))
     got = {r.column: r.violations for r in check_type_bounds(raw, "shop_orders").collect()}
     assert got == {"order_id": 0, "customer_id": 1, "order_date": 1, "gross_revenue": 1}
+
+
+def test_campaign_lift_counts_only_named_campaigns_on_first_orders(spark):
+    # Customer 1: first order has a named campaign line, then orders again.
+    # Customer 2: first order's only discount has a NULL campaign; one order.
+    # Customer 3: first order's discount has an empty name; second order has a campaign.
+    # Customer 4: no discount at all; orders again.
+    fact = spark.createDataFrame(
+        [(10, 1, 1, 2), (11, 1, 2, 2), (20, 2, 1, 1), (30, 3, 1, 2), (31, 3, 2, 2), (40, 4, 1, 2), (41, 4, 2, 2)],
+        "order_id bigint, customer_id bigint, order_number bigint, customer_total_orders bigint",
+    )
+    items = spark.createDataFrame(
+        [(100, 10), (101, 10), (200, 20), (300, 30), (310, 31), (400, 40)],
+        "order_item_id bigint, order_id bigint",
+    )
+    discounts = spark.createDataFrame(
+        [(1, 100, "Spring Sale"), (2, 101, "Spring Sale"), (3, 200, None), (4, 300, ""), (5, 310, "Autumn")],
+        "discount_id bigint, order_item_id bigint, campaign_name string",
+    )
+    row = value.discount_campaign_lift(fact, items, cleaning.stage_discounts(discounts)).collect()
+    assert len(row) == 1
+    assert row[0].asDict() == {
+        "campaign_customers": 1,
+        "campaign_repeat_pct": D("100.00"),
+        "other_customers": 3,
+        "other_repeat_pct": D("66.67"),
+        "lift_pts": D("33.33"),
+    }
