@@ -241,3 +241,48 @@ def discount_campaign_lift(fact: DataFrame, items: DataFrame, staged_discounts:
         other_pct.alias("other_repeat_pct"),
         (campaign_pct - other_pct).cast("decimal(6,2)").alias("lift_pts"),
     )
+
+
+def customer_margin(fact: DataFrame, items: DataFrame, products: DataFrame) -> DataFrame:
+    """Per fact customer: net revenue less product cost, shipping and payment fees.
+
+    Product cost is quantity x cogs over the lines of the customer's fact orders
+    whose product is known; a line with a missing quantity or cogs adds nothing
+    and is counted in ``lines_without_cost``. Missing shipping or fees add
+    nothing. Lines are costed and summed per order before meeting the fact, so
+    the customer-level reduction is a partial aggregate that combines map-side
+    (an account with a large share of orders never becomes one task).
+    """
+    line_cost = F.col("quantity") * F.col("cogs")
+    per_order = (
+        items.select("order_id", "product_id", "quantity")
+        .join(products.select("product_id", "cogs"), "product_id")
+        .groupBy("order_id")
+        .agg(F.sum(line_cost).alias("_cost"), F.count_if(line_cost.isNull()).alias("_uncosted"))
+    )
+    money = "decimal(22,2)"
+    zero = F.lit(0).cast(money)
+    totals = (
+        fact.select("order_id", "customer_id", "net_revenue", "shipping_cost", "payment_fee")
+        .join(per_order, "order_id", "left")
+        .groupBy("customer_id")
+        .agg(
+            F.count("*").alias("orders"),
+            F.coalesce(F.sum("net_revenue").cast(money), zero).alias("net_revenue"),
+            F.coalesce(F.sum("_cost").cast(money), zero).alias("product_cost"),
+            F.coalesce(F.sum("shipping_cost").cast(money), zero).alias("shipping_cost"),
+            F.coalesce(F.sum("payment_fee").cast(money), zero).alias("payment_fee"),
+            F.coalesce(F.sum("_uncosted"), F.lit(0)).cast("bigint").alias("lines_without_cost"),
+        )
+    )
+    margin = F.col("net_revenue") - F.col("product_cost") - F.col("shipping_cost") - F.col("payment_fee")
+    return totals.select(
+        "customer_id",
+        F.col("orders").cast("bigint").alias("orders"),
+        "net_revenue",
+        "product_cost",
+        "shipping_cost",
+        "payment_fee",
+        margin.cast(money).alias("margin"),
+        "lines_without_cost",
+    )

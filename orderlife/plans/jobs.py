@@ -354,6 +354,12 @@ def discount_campaign_lift(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def customer_margin(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per fact customer: net revenue less product cost (quantity x cogs), shipping and payment fees."""
+    raw = raw_tables(spark, data_dir)
+    return value.customer_margin(lifecycle_fact(spark, data_dir), raw.items, raw.products)
+
+
 # ---- after-sales ---------------------------------------------------------------------
 
 

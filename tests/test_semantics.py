@@ -231,3 +231,36 @@ def test_campaign_lift_counts_only_named_campaigns_on_first_orders(spark):
         "other_repeat_pct": D("66.67"),
         "lift_pts": D("33.33"),
     }
+
+
+def test_customer_margin_costs_known_lines_and_counts_the_rest(spark):
+    # Customer 1 has two orders: order 10 has a costed line and a line with no quantity;
+    # order 11 has a line of a product missing from the catalogue and no shipping cost.
+    # Customer 2's only order has a line whose product has no cogs.
+    fact = spark.createDataFrame(
+        [
+            (10, 1, D("100.00"), D("5.00"), D("2.00")),
+            (11, 1, D("50.00"), None, D("1.00")),
+            (20, 2, D("30.00"), D("4.00"), D("0.50")),
+        ],
+        "order_id bigint, customer_id bigint, net_revenue decimal(12,2), shipping_cost decimal(10,2), payment_fee decimal(10,2)",
+    )
+    items = spark.createDataFrame(
+        [(1, 10, 7, 3), (2, 10, 7, None), (3, 11, 99, 1), (4, 20, 8, 2)],
+        "order_item_id bigint, order_id bigint, product_id bigint, quantity int",
+    )
+    products = spark.createDataFrame([(7, D("12.50")), (8, None)], "product_id bigint, cogs decimal(10,2)")
+    got = {r.customer_id: r.asDict() for r in value.customer_margin(fact, items, products).collect()}
+    assert got[1] == {
+        "customer_id": 1,
+        "orders": 2,
+        "net_revenue": D("150.00"),
+        "product_cost": D("37.50"),
+        "shipping_cost": D("5.00"),
+        "payment_fee": D("3.00"),
+        "margin": D("104.50"),
+        "lines_without_cost": 1,
+    }
+    assert got[2]["product_cost"] == D("0.00")
+    assert got[2]["margin"] == D("25.50")
+    assert got[2]["lines_without_cost"] == 1
