@@ -7,15 +7,19 @@ from pyspark.sql import functions as F
 
 from orderlife.llm import (
     decontamination,
+    language_model,
     near_duplicates,
     packing,
     quality_classifier,
     quality_rules,
+    sharding,
+    token_counts,
     toxicity,
 )
 
 GOOD_SCORE = 0.7
 TOXIC_SCORE = 0.5
+SHARDS = 24
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -76,3 +80,23 @@ def find_benchmark_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 def pack_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pack all documents into sequences of 2,048 words without two of one source or two copies in any."""
     return packing.pack(_table(spark, data_dir, "documents"), capacity=packing.CAPACITY)
+
+
+def score_by_language_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score how much more every document reads like the English documents than like the whole corpus."""
+    docs = _table(spark, data_dir, "documents")
+    return language_model.score(docs, language_model.train(docs, docs["lang"] == "en"))
+
+
+def shard_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deal all documents to 24 shards of nearly equal bytes, similar documents together."""
+    placed = sharding.shard(_table(spark, data_dir, "documents"), SHARDS)
+    return placed.select(
+        "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), F.col("shard").cast("int").alias("shard"),
+        F.col("slot").cast("long").alias("slot"), F.lit(None).cast("int").alias("grown_shard"),
+    )
+
+
+def count_document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the tokens of every document with the vocabulary in the folder that TOKENIZER_DIR names."""
+    return token_counts.count_tokens(_table(spark, data_dir, "documents"), token_counts.read_vocabulary())
