@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlife.llm.components import connected_components
-from orderlife.llm.shared import stored, text_of
+from orderlife.llm.shared import stored, text_of, without
 
 MAX_BITS = 3
 SEGMENTS = ((0, 22), (22, 21), (43, 21))
@@ -148,12 +148,11 @@ def near_duplicate_groups(
 def keep_one_per_group(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", **options: int) -> DataFrame:
     """``docs`` with one document of each near-duplicate group: the one with the smallest id.
 
-    Of repeated rows one stays. Rows without an id stay, save repeats of the same text.
+    Of repeated rows one stays. Rows without an id stay.
     """
     groups = near_duplicate_groups(docs, doc_id, text, **options)
-    kept = docs.join(
-        groups.where("doc_id != component_id").select(F.col("doc_id").alias("_copy")).distinct(),
-        docs[doc_id] == F.col("_copy"),
-        "left_anti",
-    )
-    return kept.withColumn("_text", F.xxhash64(text)).dropDuplicates([doc_id, "_text"]).drop("_text")
+    kept = without(docs, groups.where("doc_id != component_id").select("doc_id"), doc_id)
+    # Whole rows are compared only where an id occurs more than once.
+    repeated = groups.groupBy("doc_id").count().where("count > 1").select(F.col("doc_id").alias("_repeated_id"))
+    several = kept.join(repeated, kept[doc_id] == repeated["_repeated_id"], "left_semi").dropDuplicates([doc_id, text])
+    return without(kept, repeated, doc_id).union(several)

@@ -77,12 +77,13 @@ def pack(
             (words if length is None else length).cast("long").alias("length"),
             docs[source].cast("string").alias("source"),
             (F.xxhash64(body) if cluster is None else cluster.cast("long")).alias("cluster"),
+            F.monotonically_increasing_id().alias("row"),
         ).where("length > 0")
     )
     groups = max(1, -(-items.count() // GROUP_DOCUMENTS))
 
     def pack_group(key: tuple, group: pd.DataFrame) -> pd.DataFrame:
-        group = group.sort_values(["doc_id", "cluster"], kind="stable", ignore_index=True)
+        group = group.sort_values(["doc_id", "row"], ignore_index=True)
         columns = [group[c].tolist() for c in ("length", "source", "cluster")]
         found = pd.DataFrame(best_fit(*columns, capacity), columns=["at", "first_word", "n_words", "sequence", "position"])
         found["sequence"] += key[0] << 32
@@ -90,7 +91,7 @@ def pack(
         return found.drop(columns="at")
 
     kind = items.schema["doc_id"].dataType.simpleString()
-    dealt = items.withColumn("_group", F.pmod(F.xxhash64("doc_id", "cluster", "length"), F.lit(groups)))
+    dealt = items.withColumn("_group", F.pmod(F.xxhash64("row"), F.lit(groups)))
     return dealt.groupBy("_group").applyInPandas(
         pack_group, f"doc_id {kind}, first_word long, n_words long, sequence long, position long"
     )

@@ -130,7 +130,7 @@ def train(
             found.append((rows.index.astype("int32"), rows.value.astype("float32")))
         return pd.DataFrame(found, columns=["index", "value"])
 
-    sample = _sample(docs, labels, doc_id, train_documents)
+    sample = _sample(docs.select(*dict.fromkeys([doc_id, text, *metadata])), labels, doc_id, train_documents)
     table = sample.select("_id", "_label", rows_of(text_of(sample, text), _numbers(sample, metadata)).alias("x"))
     taken = table.select("_id", "_label", "x.*").toPandas().sort_values(["_label", "_id"])
     taken = taken.sample(frac=1, random_state=7)

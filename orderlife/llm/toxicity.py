@@ -141,7 +141,7 @@ def learn_lexicon(
     known = labels.select(F.col(labels.columns[0]).alias("_id"), (F.col(labels.columns[1]) > 0).alias("_toxic")).dropna()
     take = [known.where(kind).orderBy(F.xxhash64("_id"), "_id").limit(n) for kind, n in (("_toxic", train_toxic), ("NOT _toxic", train_clean))]
     # Two bounded lists of ids, so the join is a broadcast of known size.
-    sample = docs.join(F.broadcast(take[0].union(take[1])), docs[doc_id] == F.col("_id"))
+    sample = docs.select(doc_id, text).join(F.broadcast(take[0].union(take[1])), docs[doc_id] == F.col("_id"))
     words = F.array_remove(F.split(F.lower(text_of(sample, text)), r"[^\p{L}']+"), "")
     entries = F.array(F.col("word"), *[F.concat(F.substring("word", 1, n), F.lit("*")) for n in STEMS])
     pairs = (
