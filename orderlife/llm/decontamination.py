@@ -27,7 +27,8 @@ SIMILARITY = 0.8
 RADIUS = 15
 ITEM_BLOCK = 20_000
 """Items held in a task at once; a larger benchmark is searched for in several passes over the documents."""
-_PIECE = 4_096
+_PIECE = 1 << 21
+"""Windows times items compared at once."""
 
 
 class Items(NamedTuple):
@@ -63,27 +64,32 @@ def prepare(ids: list, texts: list[str | None]) -> Items:
     return Items(ids, shingles, prints, weights, np.array(sorted(holders), np.uint64))
 
 
-def block_index(prints: np.ndarray) -> dict[tuple[int, int], np.ndarray]:
-    """For each of eight blocks and each value of it: the fingerprints with that value or one a bit away."""
-    index = defaultdict(list)
-    for at, row in enumerate(prints.astype("<u8").view(np.uint8).reshape(-1, 8)):
-        for block, value in enumerate(row.tolist()):
-            for flip in (0, *(1 << b for b in range(8))):
-                index[block, value ^ flip].append(at)
-    return {key: np.array(found) for key, found in index.items()}
+class BlockIndex(NamedTuple):
+    """For each of eight blocks and each value of it, the fingerprints with that value or one a bit away."""
 
+    starts: np.ndarray
+    members: np.ndarray
 
-def candidates(prints: np.ndarray, items: np.ndarray, index: dict[tuple[int, int], np.ndarray]) -> Iterator[tuple[int, int]]:
+
+def _block_keys(prints: np.ndarray) -> np.ndarray:
+    return prints.astype("<u8").view(np.uint8).reshape(-1, 8) + 256 * np.arange(8)
+
+
+def block_index(prints: np.ndarray) -> BlockIndex:
+    """Index fingerprints by their blocks and the blocks' one-bit neighbours."""
+    keys = (_block_keys(prints)[:, :, None] ^ np.array([0, *(1 << b for b in range(8))])).ravel()
+    order = np.argsort(keys, kind="stable")
+    return BlockIndex(np.searchsorted(keys[order], np.arange(8 * 256 + 1)), order // 72)
+
+
+def candidates(prints: np.ndarray, items: np.ndarray, index: BlockIndex) -> Iterator[tuple[int, int]]:
     """All (window, item) places whose fingerprints differ in at most ``RADIUS`` bits, each once."""
-    near: set[tuple[int, int]] = set()
-    for block, column in enumerate(prints.astype("<u8").view(np.uint8).reshape(-1, 8).T):
-        order = np.argsort(column, kind="stable")
-        values, first = np.unique(column[order], return_index=True)
-        for value, rows in zip(values.tolist(), np.split(order, first[1:])):
-            if (found := index.get((block, value))) is not None:
-                row, item = np.nonzero(np.bitwise_count(prints[rows][:, None] ^ items[found][None, :]) <= RADIUS)
-                near.update(zip(rows[row].tolist(), found[item].tolist()))
-    yield from near
+    keys = _block_keys(prints).ravel()
+    size = index.starts[keys + 1] - index.starts[keys]
+    window = np.repeat(np.arange(len(keys)) // 8, size)
+    item = index.members[np.repeat(index.starts[keys] - np.cumsum(size) + size, size) + np.arange(len(window))]
+    near = np.bitwise_count(prints[window] ^ items[item]) <= RADIUS
+    yield from set(zip(window[near].tolist(), item[near].tolist()))
 
 
 def similarity(a: Counter, b: Counter, weights: dict[int, float], rarest: float) -> float:
@@ -93,7 +99,7 @@ def similarity(a: Counter, b: Counter, weights: dict[int, float], rarest: float)
     return shared / total if total else 0.0
 
 
-def search(words: np.ndarray, shingles: np.ndarray, items: Items, indexes: dict) -> dict[int, tuple[float, int, int]]:
+def search(words: np.ndarray, shingles: np.ndarray, items: Items, indexes: dict[int, BlockIndex]) -> dict[int, tuple[float, int, int]]:
     """Best match of each item in one text: {item: (similarity, first word, number of words)}."""
     place = np.searchsorted(items.known, shingles)
     hits = np.flatnonzero(items.known[np.minimum(place, len(items.known) - 1)] == shingles)
@@ -107,9 +113,10 @@ def search(words: np.ndarray, shingles: np.ndarray, items: Items, indexes: dict)
         np.add.at(marks, np.clip(hits - length + SHINGLE_WORDS, 0, len(marks) - 1), 1)
         np.add.at(marks, np.minimum(hits + 1, len(marks) - 1), -1)
         firsts = np.flatnonzero(np.cumsum(marks)[:-1] > 0)
+        piece = max(1, _PIECE // len(prints))
         for run in np.split(firsts, np.flatnonzero(np.diff(firsts) > 1) + 1):
-            for k in range(0, len(run), _PIECE):
-                begin, end = run[k], run[min(k + _PIECE, len(run)) - 1] + length
+            for k in range(0, len(run), piece):
+                begin, end = run[k], run[min(k + piece, len(run)) - 1] + length
                 for window, item in candidates(window_prints(words[begin:end], length), prints, indexes[length]):
                     first, member = int(begin) + window, int(members[item])
                     bag = Counter(shingles[first : first + length - SHINGLE_WORDS + 1].tolist())
