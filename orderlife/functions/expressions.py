@@ -1,7 +1,6 @@
 """Column expressions shared by every job.
 
-All of them are Spark built-ins composed into Column trees, so they stay inside
-whole-stage code generation. Rounding is exact: percentages and means are
+All of them are Spark built-ins composed into Column trees. Rounding is exact: percentages and means are
 computed on integers (counts, cents) and rounded half away from zero, never
 through a double or Spark's decimal ``avg`` (which rounds twice).
 """
@@ -41,9 +40,9 @@ def floor_div(num: Column, den: Column | int) -> Column:
 
 def _div_half_up(num: Column, den: Column) -> Column:
     """Integer ``num / den`` rounded half away from zero; NULL when ``den`` is 0."""
-    num_abs = F.abs(num)
-    q = floor_div(num_abs * 2 + den, den * 2)
-    return F.when(den != 0, F.when(num < 0, -q).otherwise(q))
+    size = F.abs(den)
+    q = floor_div(F.abs(num) * 2 + size, size * 2)
+    return F.when(den != 0, F.when((num < 0) != (den < 0), -q).otherwise(q))
 
 
 def pct(part: Column, whole: Column) -> Column:

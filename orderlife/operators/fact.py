@@ -7,17 +7,18 @@ category of the first order).
 
 Scale design. A per-customer window over order rows would put a customer with
 a large share of all orders (a shared guest-checkout account, say) into one
-task. Instead the sequence is built from per-(customer, day) counts:
-
-1. orders are partitioned once by (customer_id, day) and deduplicated there;
-2. a (customer, day) table holds each day's order count and revenue; the
-   per-customer window runs over this table, which has at most one row per
-   day a customer bought, however many orders the customer has;
-3. the orders are joined back on (customer_id, day) -- the partitioning from
-   step 1 is reused -- and numbered within their day by order_id.
-
-An order's number is the orders on earlier days plus its place within its day;
-its gap is 0 within a day and the distance to the previous buying day
+task. Instead the sequence is built from counts per group, a group being a
+customer, a day and a block of a million order ids:
+
+1. completed orders are partitioned once by group and deduplicated there;
+2. a table of groups holds each one's order count and revenue; the per-customer
+   window runs over this table, which has about one row per day a customer
+   bought, however many orders the customer has;
+3. the orders are joined back on their group -- the partitioning from step 1 is
+   reused -- and numbered within it by order_id.
+
+An order's number is the orders in earlier groups plus its place in its own;
+its gap is 0 within a group and the distance to the day of the group before
 otherwise. Every aggregate (first category, totals) is a partial aggregate that
 combines map-side before shuffling.
 """
@@ -28,7 +29,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlife.operators.cleaning import COMPLETED, clean_orders, drop_copies, is_completed, stage_customers
-from orderlife.operators.ranking import global_positions
 
 # Orders without a date sort after every dated order.
 _NO_DATE = "9999-12-31"
@@ -86,81 +86,36 @@ def dominant_category(items: DataFrame, products: DataFrame) -> DataFrame:
     return lines.groupBy("order_id").agg(F.min_by("category", rank_key).alias("dominant_category"))
 
 
-# A (customer, day) with more completed orders than this is spread over several tasks.
-HOT_DAY_ROWS = 1_000_000
+# Orders of one customer and day are numbered in blocks of this many consecutive order ids. Ids are
+# unique, so a block never holds more orders than that, however busy the account.
+BLOCK_IDS = 1_000_000
+_GROUP = ["customer_id", "_day", "_block"]
 
 
-def _spread_hot_days(keyed: DataFrame, completed: Column, hot_rows: int) -> tuple[DataFrame, bool]:
-    """Partition orders (with ``_day``) by (customer_id, day), splitting hot days into pieces.
+def _grouped(orders: DataFrame) -> DataFrame:
+    """Partition orders by customer, day and block of order ids; every later step shares this partitioning."""
+    block = F.floor(F.col("order_id") / F.lit(BLOCK_IDS))
+    return orders.withColumns({"_day": _day_key(), "_block": block}).repartition(*_GROUP)
 
-    A customer-day with more than ``hot_rows`` rows meeting ``completed`` gets ``_hot`` true
-    and its orders are hashed over ``ceil(rows / hot_rows)`` pieces, so no task
-    holds more than about ``hot_rows`` of them. The hot-day table has at most
-    (rows / hot_rows) rows, which bounds its broadcast; it is fetched in the
-    same job that counts, so the counting pass runs once. Returns the partitioned rows and whether any
-    day was hot; without hot days the partitioning is plain (customer_id, _day).
-    """
-    counts = keyed.where(completed).groupBy("customer_id", "_day").agg(F.count("*").alias("_rows"))
-    hot_query = counts.where(F.col("_rows") > hot_rows).select(
-        "customer_id", "_day", F.ceil(F.col("_rows") / F.lit(hot_rows)).cast("long").alias("_pieces")
-    )
-    # One job decides and fetches the hot days. The table is bounded by rows / hot_rows
-    # and is broadcast below, which takes it through the driver in any case; holding it
-    # as a local relation also cuts its lineage, so the counting pass never reruns.
-    hot_days = hot_query.collect()
-    if not hot_days:
-        return keyed.withColumn("_hot", F.lit(False)).repartition("customer_id", "_day"), False
-    hot = keyed.sparkSession.createDataFrame(hot_days, hot_query.schema)
-    flagged = keyed.join(F.broadcast(hot), ["customer_id", "_day"], "left").withColumns(
-        {
-            "_hot": F.col("_pieces").isNotNull(),
-            "_piece": F.when(F.col("_pieces").isNotNull(), F.pmod(F.xxhash64("order_id"), F.col("_pieces"))).otherwise(
-                F.lit(0)
-            ),
-        }
-    )
-    return flagged.drop("_pieces").repartition("customer_id", "_day", "_piece"), True
 
+def completed_orders_by_day(raw_orders: DataFrame) -> DataFrame:
+    """Distinct, cleaned completed orders. The raw status is tested first, so other orders are never shuffled."""
+    return clean_orders(drop_copies(_grouped(raw_orders.where(is_completed("order_status"))), [*_GROUP, "order_id"]))
 
-def completed_orders_by_day(
-    raw_orders: DataFrame, status: str = COMPLETED, hot_rows: int = HOT_DAY_ROWS
-) -> tuple[DataFrame, bool]:
-    """Distinct, cleaned orders with the given status, partitioned by (customer_id, day).
-
-    Deduplication and every later step of the fact share this one partitioning.
-    Adds ``_day`` (order_date, or a far-future date when NULL) and ``_hot``;
-    returns the rows and whether any customer-day was split (see ``_spread_hot_days``).
-    """
-    keyed = raw_orders.withColumn("_day", _day_key())
-    # Every raw row of a day bounds its completed orders from above, so counting all
-    # rows (two narrow columns, no status cleaning) is enough to decide where to split.
-    spread, has_hot = _spread_hot_days(keyed, F.lit(True), hot_rows)
-    key = ["customer_id", "_day", "_piece", "order_id"] if has_hot else ["customer_id", "_day", "order_id"]
-    # Copies share order_id, so one row per (customer, day, order) is one per distinct row;
-    # grouping on a superset of the partitioning keys adds no shuffle.
-    deduped = drop_copies(spread, key)
-    return clean_orders(deduped).where(F.col("order_status") == F.lit(status)), has_hot
 
-
-def completed_from_staged(
-    staged_orders: DataFrame, status: str = COMPLETED, hot_rows: int = HOT_DAY_ROWS
-) -> tuple[DataFrame, bool]:
-    """Completed orders of an already staged (distinct, cleaned) order table, keyed by (customer_id, day)."""
-    keyed = staged_orders.where(F.col("order_status") == F.lit(status)).withColumn("_day", _day_key())
-    return _spread_hot_days(keyed, F.lit(True), hot_rows)
+def completed_from_staged(staged_orders: DataFrame) -> DataFrame:
+    """Completed orders of an already staged (distinct, cleaned) order table."""
+    return _grouped(staged_orders.where(F.col("order_status") == F.lit(COMPLETED)))
 
 
 def _customer_days(completed: DataFrame) -> DataFrame:
-    """Per (customer, day): orders, revenue, orders on earlier days and the previous buying day."""
-    days = completed.groupBy("customer_id", "_day").agg(
-        F.count("*").alias("_n"), F.sum("net_revenue").alias("_net")
-    )
+    """Per group: orders and revenue of the customer, orders in earlier groups and the day of the group before."""
+    days = completed.groupBy(*_GROUP).agg(F.count("*").alias("_n"), F.sum("net_revenue").alias("_net"))
     by_customer = Window.partitionBy("customer_id")
-    ordered = by_customer.orderBy("_day")
+    ordered = by_customer.orderBy("_day", "_block")
     real_day = F.when(F.col("_day") != F.lit(_NO_DATE).cast("date"), F.col("_day"))
     return days.select(
-        "customer_id",
-        "_day",
+        *_GROUP,
         F.coalesce(
             F.sum("_n").over(ordered.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
         ).alias("_before"),
@@ -187,45 +142,16 @@ def _first_categories(order_keys: DataFrame, dominant: DataFrame) -> DataFrame:
     )
 
 
-def _number_within_day(completed: DataFrame, has_hot: bool) -> DataFrame:
-    """Add ``_within``: an order's 1-based place among its customer's orders of the same day, by order_id.
-
-    Ordinary days are numbered by a window over their (customer, day)
-    partition. Hot days are numbered exactly from global positions of their
-    orders (range partitioned, so a hot day spans many tasks) minus the
-    position of the day's first order; that table of day starts has one row
-    per hot day and is broadcast.
-    """
-    by_day = Window.partitionBy("customer_id", "_day").orderBy("order_id")
-    if not has_hot:
-        return completed.withColumn("_within", F.row_number().over(by_day))
-    cool = completed.where(~F.col("_hot")).withColumn(
-        "_within", F.row_number().over(Window.partitionBy("customer_id", "_day", "_piece").orderBy("order_id"))
-    )
-    warm = completed.where(F.col("_hot"))
-    positions = global_positions(
-        warm.select("customer_id", "_day", "order_id"),
-        [F.col("customer_id").asc(), F.col("_day").asc(), F.col("order_id").asc()],
-    )
-    starts = positions.groupBy("customer_id", "_day").agg(F.min("_start").alias("_day_start"))
-    ranks = positions.join(F.broadcast(starts), ["customer_id", "_day"]).select(
-        "customer_id", "_day", "order_id", (F.col("_start") - F.col("_day_start") + 1).cast("int").alias("_within")
-    )
-    return cool.unionByName(warm.join(ranks, ["customer_id", "_day", "order_id"]))
-
-
 def fact_from_parts(
     completed: DataFrame,
     staged_customers: DataFrame,
     dominant: DataFrame,
     order_keys: DataFrame | None = None,
-    has_hot: bool = False,
 ) -> DataFrame:
     """Assemble the fact from completed orders (with ``_day``), staged customers and dominant categories.
 
     ``order_keys`` optionally gives (customer_id, order_id, _day) of the completed
     orders from a cheaper source than ``completed`` (no deduplication needed).
-    ``has_hot`` says whether ``completed`` has customer-days split into pieces.
     """
     keys = completed if order_keys is None else order_keys
     per_day = (
@@ -233,7 +159,8 @@ def fact_from_parts(
         .join(_first_categories(keys, dominant), "customer_id")
         .join(staged_customers.select("customer_id", *CUSTOMER_COLUMNS), "customer_id")
     )
-    joined = _number_within_day(completed, has_hot).join(per_day, ["customer_id", "_day"])
+    within = F.row_number().over(Window.partitionBy(*_GROUP).orderBy("order_id"))
+    joined = completed.withColumn("_within", within).join(per_day, _GROUP)
     numbered = joined.withColumn("order_number", (F.col("_before") + F.col("_within")).cast("bigint"))
     gap = (
         F.when(F.col("order_number") == 1, F.lit(None))
@@ -248,20 +175,18 @@ def fact_from_parts(
 
 
 def build_fact(
-    raw_orders: DataFrame,
-    raw_customers: DataFrame,
-    items: DataFrame,
-    products: DataFrame,
-    hot_rows: int = HOT_DAY_ROWS,
+    raw_orders: DataFrame, raw_customers: DataFrame, items: DataFrame, products: DataFrame
 ) -> DataFrame:
     """The lifecycle fact from the raw tables (staging included), one row per completed order."""
-    completed, has_hot = completed_orders_by_day(raw_orders, hot_rows=hot_rows)
     order_keys = (
         raw_orders.where(is_completed("order_status"))
         .select("customer_id", "order_id", _day_key().alias("_day"))
     )
     return fact_from_parts(
-        completed, stage_customers(raw_customers, raw_orders), dominant_category(items, products), order_keys, has_hot
+        completed_orders_by_day(raw_orders),
+        stage_customers(raw_customers, raw_orders),
+        dominant_category(items, products),
+        order_keys,
     )
 
 

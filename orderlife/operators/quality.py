@@ -8,14 +8,15 @@ collected to the driver.
 
 from __future__ import annotations
 
+import re
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlife.functions import count_true
-from orderlife.operators.cleaning import FALSE_WORDS, TRUE_WORDS, clean_status, stage_customers
-from orderlife.sources.schemas import RULES, TABLE_COLUMNS, key_column, spark_type
+from orderlife.operators.cleaning import FALSE_WORDS, TRUE_WORDS, clean_status, drop_copies, stage_customers
+from orderlife.sources.schemas import DECLARED_SIZES, RULES, TABLE_COLUMNS, key_column, spark_type
 
 AUDIT_SCHEMA = "table_name string, rule string, violations bigint"
 
@@ -147,7 +148,7 @@ def signup_repair_report(customers: DataFrame, orders: DataFrame) -> DataFrame:
 
 def status_mapping_report(orders: DataFrame) -> DataFrame:
     """Each raw status spelling, its cleaned value, whether it counts as completed, and its distinct orders."""
-    per_value = orders.distinct().groupBy("order_status").agg(F.count("*").alias("rows"))
+    per_value = drop_copies(orders, ["order_id"]).groupBy("order_status").agg(F.count("*").alias("rows"))
     cleaned = clean_status("order_status")
     return per_value.select(
         F.col("order_status").alias("raw_status"),
@@ -187,14 +188,6 @@ def order_rule_reasons(known_customers: DataFrame, orders: DataFrame) -> DataFra
     return flagged.select(*orders.columns, reasons.alias("reasons"))
 
 
-def quarantine_bad_orders(orders: DataFrame, customers: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split raw orders into (clean rows, quarantined rows with their reasons)."""
-    tagged = order_rule_reasons(customers.select("customer_id").distinct(), orders)
-    clean = tagged.where(F.size("reasons") == 0).drop("reasons")
-    bad = tagged.where(F.size("reasons") > 0)
-    return clean, bad
-
-
 TICKET_REASONS = ("unknown_customer", "bad_resolved", "negative_days")
 
 
@@ -212,12 +205,6 @@ def ticket_reason(known_customers: DataFrame, tickets: DataFrame) -> DataFrame:
     return tickets.join(known, "customer_id", "left").select(*cols, reason.alias("reason"))
 
 
-def ticket_quarantine(tickets: DataFrame, customers: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Split raw tickets into (loadable rows, rejected rows with their first reason)."""
-    tagged = ticket_reason(customers.select("customer_id").distinct(), tickets)
-    return tagged.where(F.col("reason").isNull()).drop("reason"), tagged.where(F.col("reason").isNotNull())
-
-
 def check_type_bounds(df: DataFrame, name: str) -> DataFrame:
     """Per declared column of table ``name``: values present in the input that do not fit the declared type.
 
@@ -240,3 +227,28 @@ def check_type_bounds(df: DataFrame, name: str) -> DataFrame:
     return counts.select(stacked.alias("_r")).select(
         F.lit(name).alias("table_name"), F.col("_r.column").alias("column"), F.col("_r.violations").cast("bigint").alias("violations")
     )
+
+
+def audit_type_bounds(df: DataFrame, name: str) -> DataFrame:
+    """Per text and decimal column of table ``name``: declared type, values, the widest one, and those that do not fit.
+
+    ``df`` is the input as read, before any conversion. A text's width is its characters, a decimal's the digits before its
+    point. One pass over the table.
+    """
+    rows = []
+    for column, declared in DECLARED_SIZES[name].items():
+        value, sizes = F.col(column), [int(n) for n in re.findall(r"\d+", declared)]
+        if declared.startswith("varchar"):
+            width = F.char_length(value.cast("string"))
+            too_wide = width > sizes[0]
+        else:
+            size = F.abs(value.cast("decimal(38,10)"))
+            width = F.when(size < 1, 0).otherwise(F.char_length(F.floor(size).cast("string")))
+            too_wide = F.round(size, sizes[1]) >= 10 ** (sizes[0] - sizes[1])
+        rows.append(
+            F.struct(
+                F.lit(column).alias("column_name"), F.lit(declared).alias("declared_type"), F.count(value).alias("values_checked"),
+                F.max(width).cast("int").alias("widest"), count_true(too_wide).alias("violations"),
+            )
+        )
+    return df.agg(F.array(*rows).alias("_rows")).select(F.lit(name).alias("table_name"), F.inline("_rows"))

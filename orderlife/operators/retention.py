@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from orderlife.functions import count_true, mean_2dp, mean_whole, month_offset, pct, ratio
 from orderlife.operators.fact import customer_rows
+from orderlife.sources.store import ensure_checkpoint_dir
 
 RETURN_MONTHS: tuple[int, ...] = (1, 2, 3, 6)
 
@@ -155,15 +156,19 @@ def churn_by_order_number(fact: DataFrame) -> DataFrame:
 def order_funnel(fact: DataFrame) -> DataFrame:
     """Customers reaching each order number as a share of the first and previous step, with churn change.
 
-    The windows run over the aggregated steps (one row per order number).
+    Each step is joined to the one before it. The steps are checkpointed, so the fact is built once.
     """
-    by_k = Window.orderBy("order_number")
-    whole = Window.partitionBy()
+    ensure_checkpoint_dir(fact.sparkSession)
+    steps = churn_by_order_number(fact).checkpoint()
+    previous = steps.select(
+        (F.col("order_number") + 1).alias("order_number"),
+        F.col("customers_reached").alias("_prev_reached"),
+        F.col("churn_rate").alias("_prev_churn"),
+    )
+    first = steps.where("order_number = 1").select(F.col("customers_reached").alias("_first"))
     return (
-        churn_by_order_number(fact)
-        .withColumn("_first", F.max(F.when(F.col("order_number") == 1, F.col("customers_reached"))).over(whole))
-        .withColumn("_prev_reached", F.lag("customers_reached").over(by_k))
-        .withColumn("_prev_churn", F.lag("churn_rate").over(by_k))
+        steps.join(previous, "order_number", "left")
+        .crossJoin(F.broadcast(first))
         .select(
             "order_number",
             "customers_reached",

@@ -202,15 +202,24 @@ def approx_rfm_boundaries(
     ``customers`` has one row per customer with last_order_date,
     customer_total_orders and customer_ltv. ``percentile_approx`` keeps a bounded
     summary per partition; with the default accuracy the rank error is at most
-    1/10000 of the customers. NULL values are ignored.
+    1/10000 of the customers. NULL values are ignored. All metrics come from one
+    aggregate: a quantile of recency is the opposite quantile of the last order's day.
     """
-    values = metric_values(customers, with_tiles=False).where(F.col("value").isNotNull())
-    cuts = values.groupBy("metric").agg(
-        F.percentile_approx(F.col("value").cast("double"), list(quantiles), accuracy).alias("_cuts")
-    )
-    levels = F.array(*[F.lit(float(q)) for q in quantiles])
-    return cuts.select("metric", F.posexplode("_cuts").alias("_i", "value")).select(
-        "metric",
-        F.element_at(levels, F.col("_i") + 1).alias("quantile"),
-        F.col("value").cast("double").alias("value"),
+
+    def cuts(value: Column, levels: list[float]) -> Column:
+        return F.percentile_approx(value, levels, accuracy)
+
+    day = F.unix_date("last_order_date")
+    found = customers.agg(
+        F.max(day).alias("latest"),
+        cuts(day, [1 - q for q in quantiles]).alias("recency"),
+        cuts(F.col("customer_total_orders"), list(quantiles)).alias("frequency"),
+        cuts(F.col("customer_ltv").cast("double"), list(quantiles)).alias("monetary"),
     )
+    rows = []
+    for i, q in enumerate(quantiles):
+        for metric in ("recency", "frequency", "monetary"):
+            cut = F.get(metric, F.lit(i))
+            value = F.col("latest") - cut if metric == "recency" else cut
+            rows.append(F.struct(F.lit(metric).alias("metric"), F.lit(float(q)).alias("quantile"), value.cast("double").alias("value")))
+    return found.select(F.inline(F.array(*rows))).where("value IS NOT NULL")

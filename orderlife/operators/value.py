@@ -246,8 +246,8 @@ def discount_campaign_lift(fact: DataFrame, items: DataFrame, staged_discounts:
 def customer_margin(fact: DataFrame, items: DataFrame, products: DataFrame) -> DataFrame:
     """Per fact customer: net revenue less product cost, shipping and payment fees.
 
-    Product cost is quantity x cogs over the lines of the customer's fact orders
-    whose product is known; a line with a missing quantity or cogs adds nothing
+    Product cost is quantity x cogs over the lines of the customer's fact orders;
+    a line of an unknown product, or with a missing quantity or cogs, adds nothing
     and is counted in ``lines_without_cost``. Missing shipping or fees add
     nothing. Lines are costed and summed per order before meeting the fact, so
     the customer-level reduction is a partial aggregate that combines map-side
@@ -256,7 +256,7 @@ def customer_margin(fact: DataFrame, items: DataFrame, products: DataFrame) -> D
     line_cost = F.col("quantity") * F.col("cogs")
     per_order = (
         items.select("order_id", "product_id", "quantity")
-        .join(products.select("product_id", "cogs"), "product_id")
+        .join(products.select("product_id", "cogs"), "product_id", "left")
         .groupBy("order_id")
         .agg(F.sum(line_cost).alias("_cost"), F.count_if(line_cost.isNull()).alias("_uncosted"))
     )

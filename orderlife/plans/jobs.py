@@ -8,14 +8,17 @@ that input folder, replacing any previous copy, and return the stored table.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlife.operators import aftersales, cleaning, dimensions, fact as fact_ops, quality, retention, rfm, value
 from orderlife.plans import pipeline
 from orderlife.streaming import orders as streams
-from orderlife.sources.raw import RawTables
-from orderlife.sources.schemas import RAW_TABLES
+from orderlife.sources.raw import RawTables, table_path
+from orderlife.sources.schemas import DECLARED_SIZES, RAW_TABLES
 from orderlife.sources.store import Warehouse
 
 
@@ -52,25 +55,25 @@ def audit_raw_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stage_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store staged customers, replacing the previous copy, and return the stored table."""
-    return Warehouse.for_input(spark, data_dir).write(staged_customers(spark, data_dir), "stg_customers")
+    return pipeline.open_step(spark, data_dir, "stage").write(staged_customers(spark, data_dir), "stg_customers")
 
 
 def stage_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store staged orders (repeats removed, channel and status cleaned), replacing the previous copy."""
     staged = cleaning.stage_orders(raw_tables(spark, data_dir).orders)
-    return Warehouse.for_input(spark, data_dir).write(staged, "stg_orders")
+    return pipeline.open_step(spark, data_dir, "stage").write(staged, "stg_orders")
 
 
 def stage_discounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store staged discounts with a campaign name on every row, replacing the previous copy."""
     staged = cleaning.stage_discounts(raw_tables(spark, data_dir).discounts)
-    return Warehouse.for_input(spark, data_dir).write(staged, "stg_discounts")
+    return pipeline.open_step(spark, data_dir, "stage").write(staged, "stg_discounts")
 
 
 def stage_tickets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store staged tickets (repeats removed, type normalised, resolved parsed), replacing the previous copy."""
     staged = cleaning.stage_tickets(raw_tables(spark, data_dir).tickets)
-    return Warehouse.for_input(spark, data_dir).write(staged, "stg_tickets")
+    return pipeline.open_step(spark, data_dir, "stage").write(staged, "stg_tickets")
 
 
 def quarantine_bad_orders(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -146,8 +149,7 @@ def fact_dropped_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_fact_customer_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the lifecycle fact from the raw tables and store it, replacing the previous copy."""
-    wh = Warehouse.for_input(spark, data_dir)
-    return wh.write(lifecycle_fact(spark, data_dir), "fact_customer_orders")
+    return pipeline.open_step(spark, data_dir, "fact").write(lifecycle_fact(spark, data_dir), "fact_customer_orders")
 
 
 def preview_fact(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -272,17 +274,59 @@ def approx_monthly_active_customers(spark: SparkSession, data_dir: str) -> DataF
     return dimensions.approx_monthly_active_customers(raw_tables(spark, data_dir).orders)
 
 
+# Each question's answer from the fact, and the column that tells its rows apart.
+LIFECYCLE_ANSWERS = {
+    "one_and_done_rate": (retention.one_and_done_rate, None),
+    "retention_windows": (retention.retention_windows, None),
+    "cohort_repeat_rate": (retention.cohort_repeat_rate, "cohort_month"),
+    "second_purchase_distribution": (retention.second_purchase_distribution, "periods"),
+    "avg_days_to_second_order": (retention.avg_days_to_second_order, None),
+    "order_number_churn": (retention.order_number_churn, "order_number"),
+    "cohort_return_rates": (retention.cohort_return_rates, "cohort_month"),
+    "churn_by_first_category": (retention.churn_by_first_category, "first_order_category"),
+    "retention_by_region": (retention.retention_by_region, "region"),
+    "rfm_segment_counts": (lambda fact: rfm.rfm_segment_counts(rfm.rfm_segments(fact)), "customer_segment"),
+    "ltv_by_loyalty": (value.ltv_by_loyalty, "loyalty_segment"),
+    "second_order_gap_signal": (retention.second_order_gap_signal, None),
+    "one_and_done_by_channel": (retention.one_and_done_by_channel, "acquisition_channel"),
+    "ltv_payoff_curve": (value.ltv_payoff_curve, "order_bucket"),
+}
+
+
+def lifecycle_answers(spark: SparkSession, data_dir: str, analyses: Iterable[str] = tuple(LIFECYCLE_ANSWERS)) -> DataFrame:
+    """Build and store the fact once, answer ``analyses`` from it, store each answer, and return all in long form.
+
+    One row per answer row and column: (analysis, row_key, measure, value).
+    """
+    fact = build_fact_customer_orders(spark, data_dir)
+    wh = Warehouse.for_input(spark, data_dir)
+    parts = []
+    for name in analyses:
+        answer, key = LIFECYCLE_ANSWERS[name]
+        rows = wh.write(answer(fact), name)
+        measures = [F.struct(F.lit(c).alias("measure"), F.col(c).cast("decimal(22,2)").alias("value")) for c in rows.columns if c != key]
+        row_key = (F.col(key) if key else F.lit(None)).cast("string")
+        parts.append(rows.select(F.lit(name).alias("analysis"), row_key.alias("row_key"), F.inline(F.array(*measures))))
+    return reduce(DataFrame.unionByName, parts)
+
+
+def audit_type_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How close texts and decimals of each raw table come to their column's declared size, and how many exceed it."""
+    tables = {name: spark.read.parquet(table_path(data_dir, name)) for name in DECLARED_SIZES}
+    return reduce(DataFrame.unionByName, [quality.audit_type_bounds(df, name) for name, df in tables.items()])
+
+
 # ---- stored pipeline ------------------------------------------------------------
 
 
 def ingest_raw_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store each raw input under its declared schema and report rows, distinct keys and NULL keys."""
-    return pipeline.ingest_raw_files(spark, data_dir, Warehouse.for_input(spark, data_dir))
+    return pipeline.ingest_raw_files(spark, data_dir, pipeline.open_step(spark, data_dir, "ingest"))
 
 
 def publish_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the three dimensions and six marts for reporting and report their row counts."""
-    wh = Warehouse.for_input(spark, data_dir)
+    wh = pipeline.open_step(spark, data_dir, "ingest")
     raw = raw_tables(spark, data_dir)
     wh.write(raw.products, "raw_products")
     wh.write(staged_customers(spark, data_dir), "stg_customers")
@@ -304,7 +348,7 @@ def _stream_dirs(spark: SparkSession, data_dir: str, name: str) -> tuple[str, st
 
 
 def _orders_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    return streams.read_stream(spark, data_dir, "shop_orders", file_glob="shop_orders.parquet")
+    return streams.read_stream(spark, f"{data_dir}/shop_orders*.parquet", "shop_orders")
 
 
 def streaming_order_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -339,9 +383,7 @@ def streaming_fact_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 def streaming_ticket_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load arriving ticket files, quarantining rows that cannot be loaded; return the rejected rows."""
     out, ck = _stream_dirs(spark, data_dir, "ticket_quarantine")
-    tickets = streams.read_stream(
-        spark, data_dir, "customer_support_tickets", file_glob="customer_support_tickets.parquet"
-    )
+    tickets = streams.read_stream(spark, f"{data_dir}/customer_support_tickets*.parquet", "customer_support_tickets")
     streams.quarantine_tickets(tickets, raw_tables(spark, data_dir).customers, out, ck)
     return streams.read_rejected_tickets(spark, out)
 

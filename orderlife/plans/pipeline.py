@@ -22,7 +22,7 @@ from orderlife.sources.schemas import RAW_TABLES, key_column
 from orderlife.sources.store import Warehouse
 
 # Bumped whenever a step's output changes, so markers left by older code are not trusted.
-PIPELINE_VERSION = "1"
+PIPELINE_VERSION = "2"
 
 STAR_TABLES = (
     "dim_customers",
@@ -77,12 +77,10 @@ def stage(wh: Warehouse) -> None:
 def build_fact(wh: Warehouse) -> DataFrame:
     """The fact from the stored staged orders and customers and the raw lines and products."""
     raw = _raw(wh)
-    completed, has_hot = fact_ops.completed_from_staged(wh.read("stg_orders"))
     fact = fact_ops.fact_from_parts(
-        completed,
+        fact_ops.completed_from_staged(wh.read("stg_orders")),
         wh.read("stg_customers"),
         fact_ops.dominant_category(raw["order_items"], raw["products"]),
-        has_hot=has_hot,
     )
     return wh.write(fact, "fact_customer_orders")
 
@@ -112,16 +110,29 @@ def publish_star_schema(wh: Warehouse) -> DataFrame:
 
 
 def input_key(spark: SparkSession, data_dir: str) -> str:
-    files = sorted(f for name in RAW_TABLES for f in read_raw(spark, data_dir, name).inputFiles())
-    digest = hashlib.sha1("\n".join(files).encode()).hexdigest()[:16]
+    """Changes when any raw file is added, removed or replaced: path, length and modification time count."""
+    files = [f for name in RAW_TABLES for f in read_raw(spark, data_dir, name).inputFiles()]
+    # Only the listing is read, not the files.
+    listed = spark.read.format("binaryFile").load(files).select("path", "length", "modificationTime").collect()
+    digest = hashlib.sha1("\n".join(sorted(map(str, listed))).encode()).hexdigest()[:16]
     return f"v{PIPELINE_VERSION}-{digest}"
 
 
+def open_step(spark: SparkSession, data_dir: str, step: str) -> Warehouse:
+    """The warehouse of ``data_dir``, to write tables of ``step`` outside a full refresh.
+
+    The step's mark is cleared first: should the write stop midway, the next refresh builds the table anew.
+    """
+    wh = Warehouse.for_input(spark, data_dir)
+    wh.clear_mark(step)
+    return wh
+
+
 def lifecycle_full_refresh(spark: SparkSession, data_dir: str, wh: Warehouse, run_key: str | None = None) -> DataFrame:
     """Run ingest, audit, staging, fact and star schema in order; resume after a stop; return the stored fact.
 
     ``run_key`` identifies the input; a different key recomputes every step. By
-    default it is the pipeline version plus the list of input files.
+    default it is the pipeline version plus a digest of the input files' paths, lengths and times.
     """
     key = run_key or input_key(spark, data_dir)
     steps = [

@@ -192,3 +192,22 @@ def schema_of(name: str) -> StructType:
 
 def type_of(name: str, column: str) -> str:
     return dict(TABLE_COLUMNS[name])[column]
+
+
+# Sizes that the shop's database declares for its text and decimal columns.
+DECLARED_SIZES: dict[str, dict[str, str]] = {
+    "customers": {
+        "segment": "varchar(50)", "country": "varchar(100)", "acquisition_channel": "varchar(50)",
+        "gender": "varchar(20)", "age_group": "varchar(20)",
+    },
+    "products": {
+        "product_name": "varchar(255)", "category": "varchar(100)", "subcategory": "varchar(100)", "cogs": "decimal(10,2)",
+    },
+    "shop_orders": {
+        "region": "varchar(100)", "channel": "varchar(50)", "gross_revenue": "decimal(12,2)", "discount_amount": "decimal(12,2)",
+        "net_revenue": "decimal(12,2)", "shipping_cost": "decimal(10,2)", "payment_fee": "decimal(10,2)", "order_status": "varchar(50)",
+    },
+    "order_items": {"unit_price": "decimal(10,2)", "discount_amount": "decimal(10,2)", "total_price": "decimal(10,2)"},
+    "refunds": {"refund_amount": "decimal(10,2)", "reason": "varchar(255)"},
+    "discounts": {"discount_type": "varchar(50)", "campaign_name": "varchar(100)", "discount_rate": "decimal(5,4)"},
+}

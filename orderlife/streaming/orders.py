@@ -1,7 +1,7 @@
 """Structured Streaming jobs over raw files as they arrive.
 
 Every job reads a folder into which raw files of one table are dropped
-(optionally only files matching a glob), runs until the files present have
+(or whose files match a pattern), runs until the files present have
 been processed (``availableNow``), and can be stopped and restarted at any
 time: progress lives in the checkpoint folder, and every write is either a
 file-sink append (exactly once through the sink's log) or an overwrite of a
@@ -25,18 +25,19 @@ from orderlife.sources.raw import conform
 from orderlife.sources.schemas import TABLE_COLUMNS, column_names, schema_of
 
 DEFAULT_BUCKETS = 64
+DAY_ORDERS = "order_id long, customer_id long, net_revenue decimal(12,2), batch long, order_date date"
+DAILY_REVENUE = "completed_orders long, buyers long, net_revenue decimal(22,2), order_date date"
 
 
-def read_stream(
-    spark: SparkSession, folder: str, name: str, file_glob: str | None = None, max_files_per_trigger: int | None = None
-) -> DataFrame:
-    """Raw table ``name`` as a stream of the files arriving in ``folder``, conformed to its schema."""
+def read_stream(spark: SparkSession, path: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Raw table ``name`` as a stream of the files arriving under ``path``, conformed to its schema.
+
+    ``path`` is a folder, or a pattern of files and folders, as when a table comes as files of its own or as one folder of parts.
+    """
     reader = spark.readStream.schema(schema_of(name))
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return conform(reader.parquet(folder), name)
+    return conform(reader.parquet(path), name)
 
 
 def _run(writer) -> None:
@@ -102,7 +103,8 @@ def running_daily_revenue(stream: DataFrame, out_dir: str, checkpoint: str) -> N
         spark = batch.sparkSession
         batch.write.mode("overwrite").partitionBy("order_date").parquet(_batch_path(orders_dir, batch_id))
         days = batch.select("order_date").distinct()
-        stored = spark.read.parquet(orders_dir).join(days, "order_date", "left_semi")
+        # A batch may hold no completed order, and so leave a folder without files to infer the columns from.
+        stored = spark.read.schema(DAY_ORDERS).parquet(orders_dir).join(days, "order_date", "left_semi")
         daily = stored.dropDuplicates(["order_id", "customer_id", "order_date", "net_revenue"]).groupBy("order_date").agg(
             F.count_distinct("order_id").alias("completed_orders"),
             F.count_distinct("customer_id").alias("buyers"),
@@ -116,7 +118,7 @@ def running_daily_revenue(stream: DataFrame, out_dir: str, checkpoint: str) -> N
 
 
 def read_daily_revenue(spark: SparkSession, out_dir: str) -> DataFrame:
-    daily = spark.read.parquet(f"{out_dir}/daily")
+    daily = spark.read.schema(DAILY_REVENUE).parquet(f"{out_dir}/daily")
     return daily.select(
         F.col("order_date").cast("date").alias("order_date"),
         F.col("completed_orders").cast("bigint"),
@@ -157,9 +159,8 @@ def refresh_fact(
         staged_orders = clean_orders(raw)
         order_ids = staged_orders.select("order_id").distinct()
         lines = items.join(order_ids, "order_id", "left_semi")
-        completed, has_hot = completed_from_staged(staged_orders)
         fact = fact_from_parts(
-            completed, stage_customers(cust, raw), dominant_category(lines, products), has_hot=has_hot
+            completed_from_staged(staged_orders), stage_customers(cust, raw), dominant_category(lines, products)
         ).withColumn("bucket", bucket)
         fact.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(fact_dir)
 
