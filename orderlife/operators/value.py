@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from orderlife.functions import count_true, mean_money, pct, ratio, round_whole
 from orderlife.operators.cleaning import NO_CAMPAIGN
 from orderlife.operators.fact import customer_rows
+from orderlife.sources.store import ensure_checkpoint_dir
 
 BUCKET_CAP = 5
 
@@ -74,9 +75,14 @@ def ltv_payoff_curve(fact: DataFrame, cap: int = BUCKET_CAP) -> DataFrame:
 
 def kpi_summary(fact: DataFrame) -> DataFrame:
     """Headline figures in one row: customers, one-and-done share, both mean LTVs, their gap and ratio."""
+    return customer_kpis(customer_rows(fact))
+
+
+def customer_kpis(customers: DataFrame) -> DataFrame:
+    """``kpi_summary`` from one row per customer with its order count and lifetime value."""
     one = F.col("customer_total_orders") == 1
     back = F.col("customer_total_orders") >= 2
-    agg = customer_rows(fact).agg(
+    agg = customers.agg(
         F.count("*").alias("total_customers"),
         count_true(one).alias("one_and_done_customers"),
         F.sum(F.when(one, F.col("customer_ltv"))).alias("_one_sum"),
@@ -127,19 +133,17 @@ def reengagement_audience(
 
     ``as_of`` defaults to the latest order date in the fact.
     """
-    if as_of is None:
-        as_of_df = fact.agg(F.max("order_date").alias("_as_of"))
-    else:
-        as_of_df = fact.sparkSession.range(1).select(F.lit(as_of).cast("date").alias("_as_of"))
-    upto = fact.where(F.col("order_date").isNotNull()).crossJoin(F.broadcast(as_of_df)).where(
-        F.col("order_date") <= F.col("_as_of")
-    )
+    upto = fact.where(F.col("order_date").isNotNull() if as_of is None else F.col("order_date") <= F.lit(as_of).cast("date"))
     per_customer = upto.groupBy("customer_id").agg(
         F.count("*").alias("_n"),
-        F.max(F.struct("order_date", "order_id", "net_revenue", "acquisition_channel", "_as_of")).alias("_o"),
+        F.max(F.struct("order_date", "order_id", "net_revenue", "acquisition_channel")).alias("_o"),
     )
-    days = F.datediff(F.col("_o._as_of"), F.col("_o.order_date"))
-    return per_customer.where((F.col("_n") == 1) & days.between(min_days, max_days)).select(
+    # Checkpointed, so the fact is built once for the customers and for the latest date.
+    ensure_checkpoint_dir(fact.sparkSession)
+    per_customer = per_customer.checkpoint()
+    latest = F.max("_o.order_date") if as_of is None else F.lit(as_of).cast("date")
+    days = F.datediff(F.col("_as_of"), F.col("_o.order_date"))
+    return per_customer.crossJoin(F.broadcast(per_customer.agg(latest.alias("_as_of")))).where((F.col("_n") == 1) & days.between(min_days, max_days)).select(
         "customer_id",
         F.col("_o.order_id").alias("order_id"),
         F.col("_o.order_date").alias("order_date"),

@@ -245,8 +245,8 @@ def segment_audience(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def revenue_opportunity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated revenue from converting campaign audiences into returning customers."""
-    fact = lifecycle_fact(spark, data_dir)
-    return value.revenue_opportunity(value.kpi_summary(fact), rfm.rfm_customer_scores(fact))
+    scores = rfm.rfm_customer_scores(lifecycle_fact(spark, data_dir))
+    return value.revenue_opportunity(value.customer_kpis(scores), scores)
 
 
 def channel_loyalty_gap(spark: SparkSession, data_dir: str) -> DataFrame:

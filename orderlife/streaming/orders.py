@@ -24,7 +24,6 @@ from orderlife.operators.quality import ticket_reason
 from orderlife.sources.raw import conform
 from orderlife.sources.schemas import TABLE_COLUMNS, column_names, schema_of
 
-DEFAULT_BUCKETS = 64
 DAY_ORDERS = "order_id long, customer_id long, net_revenue decimal(12,2), batch long, order_date date"
 DAILY_REVENUE = "completed_orders long, buyers long, net_revenue decimal(22,2), order_date date"
 
@@ -128,47 +127,41 @@ def read_daily_revenue(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 def refresh_fact(
-    stream: DataFrame,
-    customers: DataFrame,
-    items: DataFrame,
-    products: DataFrame,
-    out_dir: str,
-    checkpoint: str,
-    buckets: int = DEFAULT_BUCKETS,
+    stream: DataFrame, customers: DataFrame, items: DataFrame, products: DataFrame, out_dir: str, checkpoint: str
 ) -> None:
     """Keep the lifecycle fact current as orders arrive.
 
-    Customers are hashed into ``buckets``. Each batch stores its new distinct
-    orders under their bucket, then rebuilds the fact for the touched buckets
-    only -- every order of a customer lives in one bucket, so its order
-    numbers, gaps, totals, cohort and first category are recomputed from its
-    whole history -- and replaces those bucket partitions of the fact.
+    A new order can change every fact row of its customer, and none of anyone
+    else. Each batch stores its new distinct orders, computes the fact of the
+    customers in them from their whole history, and stores it as those
+    customers' newest version. A replayed batch replaces its own version.
     """
     orders_dir = f"{out_dir}/_orders"
-    fact_dir = f"{out_dir}/fact"
-    bucket = F.pmod(F.xxhash64("customer_id"), F.lit(buckets)).cast("int")
-    new_rows = stream.dropDuplicates().withColumn("bucket", bucket)
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        batch.write.mode("overwrite").partitionBy("bucket").parquet(_batch_path(orders_dir, batch_id))
-        touched = batch.select("bucket").distinct()
-        raw = spark.read.parquet(orders_dir).join(F.broadcast(touched), "bucket", "left_semi")
-        raw = raw.select(column_names("shop_orders")).distinct()
-        cust = customers.withColumn("bucket", bucket).join(F.broadcast(touched), "bucket", "left_semi").drop("bucket")
-        staged_orders = clean_orders(raw)
-        order_ids = staged_orders.select("order_id").distinct()
-        lines = items.join(order_ids, "order_id", "left_semi")
+        batch.write.mode("overwrite").parquet(_batch_path(orders_dir, batch_id))
+        arrived = spark.read.parquet(orders_dir).where(F.col("batch") <= batch_id)
+        touched = arrived.where(F.col("batch") == batch_id).select("customer_id").distinct()
+        raw = arrived.select(column_names("shop_orders")).join(touched, "customer_id", "left_semi")
+        staged_orders = clean_orders(raw.distinct())
+        lines = items.join(staged_orders.select("order_id").distinct(), "order_id", "left_semi")
         fact = fact_from_parts(
-            completed_from_staged(staged_orders), stage_customers(cust, raw), dominant_category(lines, products)
-        ).withColumn("bucket", bucket)
-        fact.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("bucket").parquet(fact_dir)
+            completed_from_staged(staged_orders),
+            stage_customers(customers.join(touched, "customer_id", "left_semi"), raw),
+            dominant_category(lines, products),
+        )
+        fact.write.mode("overwrite").parquet(_batch_path(f"{out_dir}/fact", batch_id))
 
+    new_rows = stream.dropDuplicates()
     _run(new_rows.writeStream.outputMode("append").option("checkpointLocation", checkpoint).foreachBatch(publish))
 
 
 def read_fact(spark: SparkSession, out_dir: str) -> DataFrame:
-    return spark.read.parquet(f"{out_dir}/fact").select(FACT_COLUMNS)
+    """The current fact: the newest version of each customer's rows."""
+    versions = spark.read.parquet(f"{out_dir}/fact")
+    newest = versions.groupBy("customer_id").agg(F.max("batch").alias("batch"))
+    return versions.join(newest, ["customer_id", "batch"], "left_semi").select(FACT_COLUMNS)
 
 
 def quarantine_tickets(stream: DataFrame, customers: DataFrame, out_dir: str, checkpoint: str) -> None:

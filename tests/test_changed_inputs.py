@@ -84,6 +84,20 @@ def test_order_streams_read_folders_and_later_files(spark, folder):
         assert_same_rows(rows_of_spark(job(spark, parts)), _expected(folder, statement))
 
 
+def test_late_order_recomputes_only_its_customer(spark, folder):
+    jobs.streaming_fact_refresh(spark, folder)
+    fact = jobs.lifecycle_fact(spark, folder)
+    customer = fact.where("customer_total_orders > 1").agg(F.min("customer_id")).first()[0]
+    late = spark.read.parquet(f"{folder}/shop_orders.parquet").where(F.col("customer_id") == customer).limit(1)
+    late = late.withColumns({"order_id": F.lit(10**9), "order_date": F.lit("2022-12-31").cast("date"), "order_status": F.lit("Completed")})
+    late.write.parquet(f"{folder}/shop_orders_late.parquet")
+    after = jobs.streaming_fact_refresh(spark, folder)
+    versions = spark.read.parquet(f"{Warehouse.for_input(spark, folder).path('streams/fact_refresh/out')}/fact")
+    assert {r[0] for r in versions.where("batch = 1").select("customer_id").distinct().collect()} == {customer}
+    assert after.where("order_id = 1000000000").first().order_number == 1
+    assert after.count() == fact.count() + 1
+
+
 def test_lifecycle_answers_equal_the_single_queries(spark):
     folder = data_dir("sf0.001")
     rows = {(r.analysis, r.row_key, r.measure): r.value for r in jobs.lifecycle_answers(spark, folder).collect()}

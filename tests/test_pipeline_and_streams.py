@@ -84,7 +84,7 @@ def test_order_stream_with_restart(spark, duck):
         streams.running_daily_revenue(streams.read_stream(spark, src, "shop_orders", max_files_per_trigger=1), f"{out}/daily", daily_ck)
         streams.refresh_fact(
             streams.read_stream(spark, src, "shop_orders", max_files_per_trigger=1),
-            customers, items, products, f"{out}/fact", fact_ck, buckets=8,
+            customers, items, products, f"{out}/fact", fact_ck,
         )
 
     run_all()

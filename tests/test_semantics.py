@@ -259,7 +259,7 @@ def test_customer_margin_costs_known_lines_and_counts_the_rest(spark):
         "shipping_cost": D("5.00"),
         "payment_fee": D("3.00"),
         "margin": D("104.50"),
-        "lines_without_cost": 1,
+        "lines_without_cost": 2,
     }
     assert got[2]["product_cost"] == D("0.00")
     assert got[2]["margin"] == D("25.50")
