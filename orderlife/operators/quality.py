@@ -252,3 +252,27 @@ def audit_type_bounds(df: DataFrame, name: str) -> DataFrame:
             )
         )
     return df.agg(F.array(*rows).alias("_rows")).select(F.lit(name).alias("table_name"), F.inline("_rows"))
+
+
+def reconcile_order_revenue(orders: DataFrame, items: DataFrame) -> DataFrame:
+    """Orders whose net revenue does not agree with their lines, and lines without an order.
+
+    ``finding`` is the first that holds of ``no_order``, ``no_lines``, ``unpriced_lines`` (a line without a total) and
+    ``mismatch``. Lines are summed per order before they meet the orders.
+    """
+    lines = items.groupBy("order_id").agg(
+        F.count("*").alias("_lines"),
+        F.sum("total_price").cast("decimal(22,2)").alias("lines_total"),
+        F.count_if(F.col("total_price").isNull()).alias("_unpriced"),
+    )
+    known = drop_copies(orders.select("order_id", "net_revenue"), ["order_id"]).withColumn("_known", F.lit(True))
+    difference = (F.col("net_revenue") - F.col("lines_total")).cast("decimal(22,2)")
+    finding = (
+        F.when(F.col("_known").isNull(), "no_order")
+        .when(F.col("_lines").isNull(), "no_lines")
+        .when(F.col("_unpriced") > 0, "unpriced_lines")
+        .when(difference != 0, "mismatch")
+    )
+    return known.join(lines, "order_id", "full").withColumn("finding", finding).where("finding IS NOT NULL").select(
+        "order_id", "finding", F.coalesce("_lines", F.lit(0)).alias("line_count"), "net_revenue", "lines_total", difference.alias("difference")
+    )

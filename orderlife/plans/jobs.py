@@ -316,6 +316,12 @@ def audit_type_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
     return reduce(DataFrame.unionByName, [quality.audit_type_bounds(df, name) for name, df in tables.items()])
 
 
+def reconcile_order_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders whose net revenue, the basis of lifetime value, does not agree with their lines, and lines without an order."""
+    raw = raw_tables(spark, data_dir)
+    return quality.reconcile_order_revenue(raw.orders, raw.items)
+
+
 # ---- stored pipeline ------------------------------------------------------------
 
 
