@@ -14,7 +14,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlife.operators import aftersales, cleaning, dimensions, fact as fact_ops, quality, retention, rfm, value
+from orderlife.operators import aftersales, churn_risk, cleaning, dimensions, fact as fact_ops, journeys, quality, retention, rfm, value
 from orderlife.plans import pipeline
 from orderlife.streaming import orders as streams
 from orderlife.sources.raw import RawTables, table_path
@@ -204,6 +204,25 @@ kpi_summary = _on_fact(value.kpi_summary)
 reengagement_audience = _on_fact(value.reengagement_audience)
 rfm_segments = _on_fact(rfm.rfm_segments)
 rfm_customer_scores = _on_fact(rfm.rfm_customer_scores)
+second_order_curve = _on_fact(journeys.second_order_curve)
+cohort_ltv_curve = _on_fact(journeys.cohort_ltv_curve)
+
+
+def purchase_path_value(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers and mean lifetime value by the categories of their first three orders."""
+    return journeys.purchase_path_value(lifecycle_fact(spark, data_dir), dominant_category(spark, data_dir))
+
+
+def churn_by_first_experience(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One-order share of customers with and without a refund or support ticket soon after their first order."""
+    raw = raw_tables(spark, data_dir)
+    return journeys.churn_by_first_experience(lifecycle_fact(spark, data_dir), raw.refunds, cleaning.stage_tickets(raw.tickets))
+
+
+def churn_risk_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each customer's chance of not ordering in the next 90 days, learned from earlier purchase history."""
+    raw = raw_tables(spark, data_dir)
+    return churn_risk.churn_risk_scores(raw.orders, raw.customers)
 
 
 def rfm_segment_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -386,6 +405,13 @@ def streaming_fact_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return streams.read_fact(spark, out)
 
 
+def streaming_reengagement_triggers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers due a re-engagement message as order files arrive, and whether they came back."""
+    out, ck = _stream_dirs(spark, data_dir, "reengagement_triggers")
+    streams.collect_first_days(_orders_stream(spark, data_dir), out, ck)
+    return streams.reengagement_triggers(spark, out)
+
+
 def streaming_ticket_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load arriving ticket files, quarantining rows that cannot be loaded; return the rejected rows."""
     out, ck = _stream_dirs(spark, data_dir, "ticket_quarantine")

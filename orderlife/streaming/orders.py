@@ -15,16 +15,17 @@ closed: late rows update whatever they touch.
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from orderlife.operators.cleaning import COMPLETED, clean_orders, clean_tickets, stage_customers
+from orderlife.operators.cleaning import COMPLETED, clean_orders, clean_tickets, is_completed, stage_customers
 from orderlife.operators.fact import FACT_COLUMNS, completed_from_staged, dominant_category, fact_from_parts
 from orderlife.operators.quality import ticket_reason
 from orderlife.sources.raw import conform
 from orderlife.sources.schemas import TABLE_COLUMNS, column_names, schema_of
 
 DAY_ORDERS = "order_id long, customer_id long, net_revenue decimal(12,2), batch long, order_date date"
+FIRST_DAYS = "customer_id long, order_date date, low_id long, high_id long, latest date, batch long"
 DAILY_REVENUE = "completed_orders long, buyers long, net_revenue decimal(22,2), order_date date"
 
 
@@ -164,6 +165,67 @@ def read_fact(spark: SparkSession, out_dir: str) -> DataFrame:
     return versions.join(newest, ["customer_id", "batch"], "left_semi").select(FACT_COLUMNS)
 
 
+def _first_two_days(days: DataFrame) -> DataFrame:
+    """The first two buying days of each customer, with the lowest and highest order id of each and the latest date seen.
+
+    ``days`` may hold a day several times. The windows run over buying days, so a busy account has few rows in them.
+    """
+    merged = days.groupBy("customer_id", "order_date").agg(
+        F.min("low_id").alias("low_id"), F.max("high_id").alias("high_id"), F.max("latest").alias("latest")
+    )
+    customer = Window.partitionBy("customer_id")
+    return (
+        merged.withColumn("latest", F.max("latest").over(customer))
+        .withColumn("_nth", F.row_number().over(customer.orderBy("order_date")))
+        .where("_nth <= 2")
+        .drop("_nth")
+    )
+
+
+def collect_first_days(stream: DataFrame, out_dir: str, checkpoint: str) -> None:
+    """Keep what re-engagement triggers are decided from: each customer's first two buying days.
+
+    Every batch stores at most two rows for each customer in it, whatever order its rows come in. The two first days of all
+    batches together are among those of each, so no other order is needed again.
+    """
+    completed = stream.where(
+        is_completed("order_status") & F.col("customer_id").isNotNull() & F.col("order_date").isNotNull()
+    ).select("customer_id", "order_date", F.col("order_id").alias("low_id"), F.col("order_id").alias("high_id"), F.col("order_date").alias("latest"))
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        _first_two_days(batch).write.mode("overwrite").parquet(_batch_path(out_dir, batch_id))
+
+    _run(completed.writeStream.outputMode("append").option("checkpointLocation", checkpoint).foreachBatch(publish))
+
+
+def reengagement_triggers(spark: SparkSession, out_dir: str, trigger_days: int = 60, window_days: int = 90) -> DataFrame:
+    """Customers without a second order by day ``trigger_days`` after their first, and whether they returned by day ``window_days``.
+
+    Decided anew from all days stored so far, so a late order corrects or withdraws a trigger. ``outcome`` is 'returned',
+    'returned late', 'open' while the window lasts, or 'not returned'.
+    """
+    stored = spark.read.schema(FIRST_DAYS).parquet(out_dir)
+    second = F.when(F.col("low_id") != F.col("high_id"), F.col("order_date")).otherwise(
+        F.lead("order_date").over(Window.partitionBy("customer_id").orderBy("order_date"))
+    )
+    nth = F.row_number().over(Window.partitionBy("customer_id").orderBy("order_date"))
+    firsts = _first_two_days(stored).withColumns({"second_order_date": second, "_nth": nth}).where("_nth = 1")
+    as_of = F.broadcast(stored.agg(F.max("latest").alias("as_of")))
+    back = F.col("second_order_date")
+    return (
+        firsts.withColumnRenamed("order_date", "first_order_date")
+        .withColumn("trigger_date", F.date_add("first_order_date", trigger_days))
+        .withColumn("window_end", F.date_add("first_order_date", window_days))
+        .crossJoin(as_of)
+        .where((F.col("trigger_date") <= F.col("as_of")) & (back.isNull() | (back > F.col("trigger_date"))))
+        .select(
+            "customer_id", "first_order_date", "trigger_date", "window_end", "second_order_date",
+            F.when(back <= F.col("window_end"), "returned").when(back.isNotNull(), "returned late")
+            .when(F.col("as_of") < F.col("window_end"), "open").otherwise("not returned").alias("outcome"),
+        )
+    )
+
+
 def quarantine_tickets(stream: DataFrame, customers: DataFrame, out_dir: str, checkpoint: str) -> None:
     """Split arriving tickets into rejected rows (with their first reason) and staged tickets.
 
