@@ -25,8 +25,12 @@ from orderlife.llm.shared import text_of
 TRAIN_TOXIC = 1_500
 TRAIN_CLEAN = 4_500
 """Most labelled documents of each kind that insults are learned from."""
-STEMS = (4, 5, 6)
+STEMS = (4, 5, 6, 7, 8)
 """Lengths of word beginnings that can become entries of their own."""
+LEAST_DOCUMENTS = 5
+"""Toxic documents that must hold an entry; a rare word is in fewer by chance."""
+TIMES_CLEAN = 100
+"""How many times likelier an entry must be in a toxic document than in a clean one."""
 LONGEST_CLAUSE = 1_000
 """Characters read on either side of a match where no punctuation ends the clause."""
 
@@ -134,9 +138,9 @@ def learn_lexicon(
 ) -> Lexicon:
     """Learn insults from ``labels`` (an id and a 0/1 column) of ``docs``.
 
-    An entry must follow many different words in toxic documents and be all but absent from clean ones. Counting
-    the words before it keeps the vocabulary of much-copied toxic documents out. Without toxic
-    labels the lexicon is empty and only threats are scored.
+    An entry must be in several toxic documents and be all but absent from clean ones. A word that follows the same
+    word counts for the first document that has both, so that copies of a document count once. Without
+    toxic labels the lexicon is empty and only threats are scored.
     """
     known = labels.select(F.col(labels.columns[0]).alias("_id"), (F.col(labels.columns[1]) > 0).alias("_toxic")).dropna()
     take = [known.where(kind).orderBy(F.xxhash64("_id"), "_id").limit(n) for kind, n in (("_toxic", train_toxic), ("NOT _toxic", train_clean))]
@@ -145,19 +149,20 @@ def learn_lexicon(
     words = F.array_remove(F.split(F.lower(text_of(sample, text)), r"[^\p{L}']+"), "")
     entries = F.array(F.col("word"), *[F.concat(F.substring("word", 1, n), F.lit("*")) for n in STEMS])
     pairs = (
-        sample.select("_toxic", words.alias("w"))
-        .select("_toxic", F.explode(F.transform("w", lambda x, i: F.struct(x.alias("word"), F.get("w", i - 1).alias("before")))).alias("x"))
-        .select("_toxic", "x.word", F.coalesce("x.before", F.lit("")).alias("before"))
+        sample.select("_id", "_toxic", words.alias("w"))
+        .select("_id", "_toxic", F.explode(F.transform("w", lambda x, i: F.struct(x.alias("word"), F.get("w", i - 1).alias("before")))).alias("x"))
+        .select("_id", "_toxic", "x.word", F.coalesce("x.before", F.lit("")).alias("before"))
         .where("length(word) >= 4")
         .groupBy("word", "before")
-        .agg(F.count_if("_toxic").alias("toxic"), F.count_if(~F.col("_toxic")).alias("clean"))
+        .agg(F.min(F.when(F.col("_toxic"), F.col("_id"))).alias("toxic"), F.min(F.when(~F.col("_toxic"), F.col("_id"))).alias("clean"))
         .withColumn("entry", F.explode(entries))
         .groupBy("entry")
-        .agg(F.count_if(F.col("toxic") > 0).alias("contexts"), F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
+        .agg(F.count_distinct("toxic").alias("toxic"), F.count_distinct("clean").alias("clean"))
     )
-    n_toxic = take[0].count()
-    least = max(4, n_toxic // 100)
-    chosen = pairs.where((F.col("contexts") >= least) & (50 * F.col("clean") <= F.col("toxic"))).select("entry").collect()
+    n_toxic, n_clean = (ids.count() for ids in take)
+    least = max(LEAST_DOCUMENTS, n_toxic // 100)
+    rare = F.col("clean") * n_toxic * TIMES_CLEAN <= F.col("toxic") * n_clean
+    chosen = pairs.where((F.col("toxic") >= least) & rare).select("entry").collect()
     names = {row[0] for row in chosen}
     stems = {name[:-1]: INSULT_WEIGHT for name in names if name.endswith("*")}
     return Lexicon({name: INSULT_WEIGHT for name in names if not name.endswith("*")}, stems)
