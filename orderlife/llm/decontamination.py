@@ -131,15 +131,15 @@ def find_passages(
 ) -> DataFrame:
     """Return (doc_id, item_id, similarity, first_word, n_words) for each document and item whose passage it holds.
 
-    Whole texts are searched. Null and empty texts, and items of fewer than five words, match nothing. Repeated
+    Whole texts are searched, whatever their letters' case. Null and empty texts, and items of fewer than five words, match nothing. Repeated
     rows each return their matches. The benchmark is the query set: its items go to the tasks in blocks of bounded size,
     one pass over the documents for each.
     """
     names = f"doc_id {docs.schema[doc_id].dataType.simpleString()}, item_id {benchmark.schema[item_id].dataType.simpleString()}"
     schema = f"{names}, similarity double, first_word long, n_words int"
-    wanted = benchmark.select(benchmark[item_id].alias("i"), text_of(benchmark, item_text).alias("t")).dropna(subset=["t"])
+    wanted = benchmark.select(benchmark[item_id].alias("i"), F.lower(text_of(benchmark, item_text)).alias("t")).dropna(subset=["t"])
     passes = max(1, -(-wanted.count() // ITEM_BLOCK))
-    texts = docs.select(docs[doc_id].alias("doc_id"), text_of(docs, text).alias("text")).where("text IS NOT NULL")
+    texts = docs.select(docs[doc_id].alias("doc_id"), F.lower(text_of(docs, text)).alias("text")).where("text IS NOT NULL")
     found = None
     for part in range(passes):
         rows = wanted.where(F.pmod(F.xxhash64("t"), F.lit(passes)) == part).collect()

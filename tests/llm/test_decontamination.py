@@ -10,7 +10,7 @@ from orderlife.llm.decontamination import RADIUS, block_index, candidates, drop_
 
 def test_planted_passages_are_found(spark, docs_of):
     rng = random.Random(5)
-    word = lambda: f"w{rng.randrange(5_000)}"
+    word = lambda: f"é{rng.randrange(5_000)}"
     items = [[word() for _ in range(rng.choice([8, 20, 60]))] for _ in range(30)] + [["too", "short"]]
     texts, planted = [None, ""], set()
     for i in range(2, 120):
