@@ -4,9 +4,10 @@ A target model and a background model are counted in the same passes over all do
 vocabulary, so their losses on a word can be subtracted. A text's score is the mean difference per word: above
 zero, the target model predicts it better than the background model does.
 
-The vocabulary holds every word that makes up at least ``WORD_SHARE`` of all words, and the models every pair of such
-words with at least ``PAIR_SHARE`` of all pairs. There can be no more than ``1 / WORD_SHARE`` and ``1 / PAIR_SHARE`` of
-them, whatever the size of the corpus; so the models can be sent to every task. Other words count as one unknown word.
+Every word and every pair of words counts, however rare. A text's loss is a sum of terms, one for each of its words and
+pairs. The terms of common words and pairs, of which there can be no more than ``1 / COMMON_WORD`` and ``1 / COMMON_PAIR``,
+are sent to every task. All others are stored in buckets by hash, and texts are joined to them bucket by bucket. Rows
+of that join hold many terms each, packed as arrays, since a corpus has nearly as many rare pairs as words.
 """
 
 from __future__ import annotations
@@ -16,117 +17,174 @@ from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderlife.llm.shared import stored, text_of
-from orderlife.llm.words import blocks, hash_words
+from orderlife.llm.words import Words, blocks, hash_words, windows
 
-WORD_SHARE = 1e-5
-PAIR_SHARE = 1e-6
+COMMON_WORD = 1e-6
+COMMON_PAIR = 2e-7
+"""Shares of all words from which on a word's or pair's terms are sent to every task. They do not change any result."""
 SMOOTHING = 50.0
 """Weight of the simpler model against observed counts: single words against pairs, background against target."""
-_GATHER = 1 << 22
+BUCKET_WORDS = 1 << 19
+"""Words of the corpus for each bucket of rare terms."""
+_GATHER = 1 << 20
+_LAST = np.uint64(0x5BD1E9955BD1E995)
+"""Turns a word's key into that of the same word at the end of a text."""
 
 
-class Vocabulary(NamedTuple):
-    """Sorted hashes of the known words; a word's number is its place, an unknown word's is their count."""
+class Common(NamedTuple):
+    """Terms of common words and pairs, each with one column for the target and one for the background."""
 
     words: np.ndarray
-
-    def numbers(self, hashes: np.ndarray) -> np.ndarray:
-        if not len(self.words):
-            return np.zeros(len(hashes), np.int64)
-        place = np.minimum(np.searchsorted(self.words, hashes), len(self.words) - 1)
-        return np.where(self.words[place] == hashes, place, len(self.words))
+    """Sorted hashes; a word's number is its place, any other word's is their count."""
+    alone: np.ndarray
+    """Chance of each word by itself; the last row is a word that the corpus does not hold."""
+    follow: np.ndarray
+    """Loss that a word adds to the one after it."""
+    pairs: np.ndarray
+    gains: np.ndarray
+    """Terms of the sorted ``pairs``."""
 
 
 class Models(NamedTuple):
-    """Counts of both models, each as one column for the target and one for the background."""
+    """Both models: the common terms, and a table of all others with one row (bucket, common, sorted keys, terms) per bucket."""
 
-    vocabulary: Vocabulary
-    singles: np.ndarray
-    """Counts of each word; the last row is the unknown word."""
-    pairs: np.ndarray
-    """Sorted numbers of known pairs."""
-    pair_counts: np.ndarray
-
-    def losses(self, words: np.ndarray, first: np.ndarray) -> np.ndarray:
-        """Loss of each word number under both models; ``first`` marks words that begin a text."""
-        totals = self.singles.sum(axis=0)
-        background = (self.singles[:, 1] + 1) / (totals[1] + len(self.singles))
-        target = (self.singles[:, 0] + SMOOTHING * background) / (totals[0] + SMOOTHING)
-        alone = np.column_stack([target, background])[words]
-        before = np.concatenate(([0], words[:-1]))
-        seen = np.where(first[:, None], 0.0, self.singles[before])
-        joint = np.zeros_like(seen)
-        if len(self.pairs):
-            key = before * len(self.singles) + words
-            place = np.minimum(np.searchsorted(self.pairs, key), len(self.pairs) - 1)
-            known = (self.pairs[place] == key) & ~first
-            joint[known] = self.pair_counts[place[known]]
-        return -np.log((joint + SMOOTHING * alone) / (seen + SMOOTHING))
-
-
-def _tally(keys: list[np.ndarray], marks: list[np.ndarray]) -> pd.DataFrame:
-    """Distinct keys with their number of marked and of all occurrences."""
-    every, marked = np.concatenate(keys), np.concatenate(marks)
-    distinct, total = np.unique(every, return_counts=True)
-    target = np.zeros(len(distinct), np.int64)
-    found, times = np.unique(every[marked], return_counts=True)
-    target[np.searchsorted(distinct, found)] = times
-    return pd.DataFrame({"key": distinct.view(np.int64), "target": target, "total": total})
-
-
-def _counts(texts: DataFrame, vocabulary: Vocabulary | None) -> DataFrame:
-    """Occurrences of every word hash, or of every pair of known words, over all of ``texts`` (text, target)."""
-
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        keys, marks, held = [], [], 0
-        for batch in batches:
-            target = batch["target"].to_numpy(bool)
-            for at, part in blocks(batch["text"].tolist()):
-                words = hash_words(part)
-                key, mark = words.hashes, target[at + words.text]
-                if vocabulary is not None:
-                    number = vocabulary.numbers(key)
-                    known = number < len(vocabulary.words)
-                    both = known[1:] & known[:-1] & (words.text[1:] == words.text[:-1])
-                    key = (number[:-1] * (len(vocabulary.words) + 1) + number[1:])[both]
-                    mark = mark[1:][both]
-                keys.append(key)
-                marks.append(mark)
-                held += len(key)
-                if held > _GATHER:
-                    yield _tally(keys, marks)
-                    keys, marks, held = [], [], 0
-        if held:
-            yield _tally(keys, marks)
-
-    tallies = texts.mapInPandas(count, "key long, target long, total long")
-    return tallies.groupBy("key").agg(F.sum("target").alias("target"), F.sum("total").alias("total"))
-
-
-def _frequent(counts: DataFrame, share: float) -> tuple[pd.DataFrame, np.ndarray]:
-    """Rows with at least ``share`` of all occurrences (at most ``1 / share`` rows), and the sums of all rows."""
-    sums = F.broadcast(counts.agg(F.sum("target").alias("all_target"), F.sum("total").alias("all_total")))
-    rows = counts.crossJoin(sums).where(F.col("total") >= share * F.col("all_total")).toPandas()
-    everything = rows[["all_target", "all_total"]].iloc[0].to_numpy(float) if len(rows) else np.zeros(2)
-    return rows[["key", "target", "total"]], everything
-
-
-def train(docs: DataFrame, target: Column, text: str = "text", word_share: float = WORD_SHARE, pair_share: float = PAIR_SHARE) -> Models:
+    common: Common
+    rest: DataFrame
+    buckets: int
+
+
+def _find(known: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """Place of each key in the sorted ``known``, or their count."""
+    if not len(known):
+        return np.zeros(len(keys), np.int64)
+    place = np.minimum(np.searchsorted(known, keys), len(known) - 1)
+    return np.where(known[place] == keys, place, len(known))
+
+
+def _alone(counts: np.ndarray, totals: np.ndarray, distinct: int) -> np.ndarray:
+    """Chances of words with these counts (target, all) under both models without regard to the word before."""
+    background = (counts[:, 1] + 1) / (totals[1] + distinct + 1)
+    return np.column_stack([(counts[:, 0] + SMOOTHING * background) / (totals[0] + SMOOTHING), background])
+
+
+def _bucket(pairs: np.ndarray, second: np.ndarray, rare: np.ndarray, buckets: int) -> np.ndarray:
+    """Bucket of each pair; pairs whose ``second`` word is ``rare`` are in that word's bucket."""
+    return (np.where(rare, second, pairs) & np.uint64(buckets - 1)).astype(np.min_scalar_type(buckets))
+
+
+def _dealt(bucket: np.ndarray, *columns: np.ndarray) -> Iterator[tuple]:
+    """(bucket, bytes of each column) for every bucket that has entries."""
+    order = np.argsort(bucket, kind="stable")
+    found, starts = np.unique(bucket[order], return_index=True)
+    columns = [column[order] for column in columns]
+    for b, start, end in zip(found.tolist(), starts, [*starts[1:], len(order)]):
+        yield b, *(column[start:end].tobytes() for column in columns)
+
+
+def _tally(keys: np.ndarray, marks: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Place of one entry of each distinct key, in the keys' order, and the sums of ``marks`` and of entries."""
+    order = np.argsort(keys)
+    ranked = keys[order]
+    starts = np.flatnonzero(np.concatenate(([True], ranked[1:] != ranked[:-1])))
+    return order[starts], np.add.reduceat(marks[order], starts, dtype=np.int64), np.diff([*starts, len(keys)])
+
+
+def _gathered(batches: Iterator[pd.DataFrame], entries) -> Iterator[list[np.ndarray]]:
+    """Join the arrays that ``entries(words, target of each word)`` makes of each block, about ``_GATHER`` at a time."""
+    held, size = [], 0
+    for batch in batches:
+        target = batch["target"].to_numpy(bool)
+        for at, part in blocks(batch["text"].tolist()):
+            words = hash_words(part)
+            held.append(entries(words, target[at + words.text]))
+            size += len(held[-1][0])
+            if size > _GATHER:
+                yield [np.concatenate(c) for c in zip(*held)]
+                held, size = [], 0
+    if size:
+        yield [np.concatenate(c) for c in zip(*held)]
+
+
+def _count_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for keys, marks in _gathered(batches, lambda words, target: (words.hashes, target)):
+        at, target, total = _tally(keys, marks)
+        yield pd.DataFrame({"key": keys[at].view(np.int64), "target": target, "total": total})
+
+
+def train(
+    docs: DataFrame, target: Column, text: str = "text", common_word: float = COMMON_WORD, common_pair: float = COMMON_PAIR,
+    bucket_words: int = BUCKET_WORDS,
+) -> Models:
     """Count both models over all of ``docs``; ``target`` is true for the documents to resemble (null counts as false)."""
     texts = docs.select(text_of(docs, text).alias("text"), F.coalesce(target, F.lit(False)).alias("target")).where("text IS NOT NULL")
-    words, everything = _frequent(stored(_counts(texts, None)), word_share)
-    hashes = words["key"].to_numpy(np.int64).view(np.uint64)
+    tallies = texts.mapInPandas(_count_words, "key long, target long, total long")
+    counts = stored(tallies.groupBy("key").agg(F.sum("target").alias("target"), F.sum("total").alias("total")))
+    *totals, distinct = counts.agg(F.coalesce(F.sum("target"), F.lit(0)), F.coalesce(F.sum("total"), F.lit(0)), F.count("*")).first()
+    totals = np.array(totals, float)
+    buckets = 1 << (int(totals[1]) // bucket_words).bit_length()
+    least = common_word * float(totals[1])
+    often = counts.where(F.col("total") >= least).toPandas()
+    hashes = often["key"].to_numpy(np.int64).view(np.uint64)
     order = np.argsort(hashes)
-    vocabulary = Vocabulary(hashes[order])
-    known = words[["target", "total"]].to_numpy(float)[order]
-    singles = np.vstack([known, np.maximum(everything - known.sum(axis=0), 0)])
-    pairs, _ = _frequent(stored(_counts(texts, vocabulary)), pair_share)
-    pairs = pairs.sort_values("key")
-    return Models(vocabulary, singles, pairs["key"].to_numpy(np.int64), pairs[["target", "total"]].to_numpy(float))
+    seen = np.vstack([often[["target", "total"]].to_numpy(float)[order], np.zeros((1, 2))])
+    common = Common(hashes[order], _alone(seen, totals, distinct), np.log1p(seen / SMOOTHING), np.zeros(0, np.uint64), np.zeros((0, 2)))
+    sent = docs.sparkSession.sparkContext.broadcast(tuple(common[:2]))
+
+    def count_pairs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        known = sent.value[0]
+
+        def entries(words: Words, target: np.ndarray) -> tuple:
+            keys, first = windows(words, 2)
+            return keys, target[first], words.hashes[first + 1]
+
+        for keys, marks, second in _gathered(batches, entries):
+            at, target, total = _tally(keys, marks)
+            keys, second, target, total = keys[at], second[at], target.astype(np.uint32), total.astype(np.uint32)
+            number = _find(known, second)
+            rare = number == len(known)
+            bucket = _bucket(keys, second, rare, buckets)
+            for kind, word in ((False, number.astype(np.int32)), (True, second)):
+                rows = _dealt(*[column[rare == kind] for column in (bucket, keys, word, target, total)])
+                yield pd.DataFrame([(b, kind, *packed) for b, *packed in rows], columns=["bucket", "rare", "keys", "second", "target", "total"])
+
+    def merge(key: tuple, pairs: pd.DataFrame, words: pd.DataFrame) -> pd.DataFrame:
+        words = words.assign(key=words["key"].to_numpy(np.int64).view(np.uint64)).sort_values("key")
+        rare, seen = words["key"].to_numpy(np.uint64), words[["target", "total"]].to_numpy(float)
+        alone = _alone(seen, totals, distinct)
+        ends = np.log(sent.value[1][-1]) - np.log(alone)
+        keys, terms = [rare, rare ^ _LAST], [ends + np.log1p(seen / SMOOTHING), ends]
+        often = np.zeros(2 * len(rare), bool)
+        if len(pairs):
+            chance = [
+                alone[np.searchsorted(rare, np.frombuffer(second, np.uint64))] if kind else sent.value[1][np.frombuffer(second, np.int32)]
+                for kind, second in zip(pairs["rare"], pairs["second"])
+            ]
+            every, target, total = (np.frombuffer(b"".join(pairs[c]), t) for c, t in (("keys", np.uint64), ("target", np.uint32), ("total", np.uint32)))
+            order = np.argsort(every)
+            starts = np.flatnonzero(np.concatenate(([True], np.diff(every[order]) > 0)))
+            joint = np.column_stack([np.add.reduceat(c[order], starts, dtype=np.int64) for c in (target, total)])
+            keys.append(every[order[starts]])
+            terms.append(-np.log1p(joint / (SMOOTHING * np.concatenate(chance)[order[starts]])))
+            often = np.concatenate([often, joint[:, 1] >= common_pair * totals[1]])
+        keys, terms = np.concatenate(keys), np.concatenate(terms).astype(np.float32)
+        order = np.argsort(keys)
+        rows = [(key[0], kind, keys[own].tobytes(), terms[own].tobytes()) for kind in (False, True) if len(own := order[often[order] == kind])]
+        return pd.DataFrame(rows, columns=["bucket", "common", "keys", "terms"])
+
+    pairs = texts.mapInPandas(count_pairs, "bucket long, rare boolean, keys binary, second binary, target binary, total binary")
+    words = counts.where(F.col("total") < least).withColumn("bucket", F.col("key").bitwiseAND(F.lit(buckets - 1)))
+    merged = pairs.groupBy("bucket").cogroup(words.groupBy("bucket")).applyInPandas(merge, "bucket long, common boolean, keys binary, terms binary")
+    rest = stored(merged)
+    rows = rest.where("common").select("keys", "terms").collect()
+    keys = np.frombuffer(b"".join(r[0] for r in rows), np.uint64)
+    terms = np.frombuffer(b"".join(r[1] for r in rows), np.float32).reshape(-1, 2)
+    order = np.argsort(keys)
+    return Models(common._replace(pairs=keys[order], gains=terms[order]), rest.where("NOT common"), buckets)
 
 
 def score(docs: DataFrame, models: Models, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -135,29 +193,80 @@ def score(docs: DataFrame, models: Models, doc_id: str = "doc_id", text: str = "
     Losses are means per word in nats and ``score`` is background minus target. Null and empty texts have no losses and
     score 0. Repeated rows each return a row; other columns are not read.
     """
-    sent = docs.sparkSession.sparkContext.broadcast(tuple(models))
+    sent, buckets = docs.sparkSession.sparkContext.broadcast(tuple(models.common)), models.buckets
 
-    @F.pandas_udf("n_words long, target_loss double, background_loss double")
-    def losses(texts: pd.Series) -> pd.DataFrame:
-        vocabulary, *counts = sent.value
-        models, found = Models(Vocabulary(*vocabulary), *counts), []
-        for _, part in blocks(texts.tolist()):
-            words = hash_words(part)
-            first = np.concatenate(([True], words.text[1:] != words.text[:-1]))[: len(words.text)]
-            loss = models.losses(models.vocabulary.numbers(words.hashes), first)
-            count = np.bincount(words.text, minlength=len(part))
-            sums = [np.bincount(words.text, column, minlength=len(part)) for column in loss.T]
-            found.append(np.column_stack([count, *sums]))
-        table = np.concatenate(found) if found else np.zeros((0, 3))
-        count = table[:, 0]
-        with np.errstate(invalid="ignore"):
-            means = [pd.Series(column / count).where(count > 0) for column in table.T[1:]]
-        return pd.DataFrame({"n_words": count.astype(np.int64), "target_loss": means[0], "background_loss": means[1]})
-
-    scored = docs.select(docs[doc_id].alias("doc_id"), losses(text_of(docs, text)).alias("loss")).select("doc_id", "loss.*")
-    lost = F.when(F.isnan("target_loss"), None).otherwise(F.col("target_loss"))
-    return (
-        scored.withColumn("target_loss", lost)
-        .withColumn("background_loss", F.when(F.isnan("background_loss"), None).otherwise(F.col("background_loss")))
-        .withColumn("score", F.coalesce(F.col("background_loss") - F.col("target_loss"), F.lit(0.0)))
+    def begin(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        """Sum the common terms of each text, and deal its other keys to their buckets; a part is a run of texts."""
+        common = Common(*sent.value)
+        alone = -np.log(common.alone)
+        gains = np.vstack([common.gains, np.zeros((1, 2))])
+        part, ids, sums, entries = TaskContext.get().partitionId() << 32, [], [], []
+
+        def rows() -> pd.DataFrame:
+            bucket, texts, keys = (np.concatenate(c) for c in zip(*entries))
+            found = [(b, part, None, *packed) for b, *packed in _dealt(bucket, texts, keys)]
+            found.append((part % buckets, part, ids, np.concatenate(sums).tobytes(), None))
+            return pd.DataFrame(found, columns=["bucket", "part", "ids", "data", "keys"])
+
+        for batch in batches:
+            names = batch["id"].tolist()
+            for at, block in blocks(batch["text"].tolist()):
+                words = hash_words(block)
+                number = _find(common.words, words.hashes)
+                last = np.append(words.text[1:] != words.text[:-1], True)[: len(words.text)]
+                loss = alone[number] + np.where(last[:, None], 0.0, common.follow[number])
+                keys, first = windows(words, 2)
+                second, place = first + 1, _find(common.pairs, keys)
+                loss[second] += gains[place]
+                rare, other = number == len(common.words), place == len(common.pairs)
+                own = words.hashes[rare]
+                entries.append((
+                    np.concatenate([_bucket(own, own, True, buckets), _bucket(keys, words.hashes[second], rare[second], buckets)[other]]),
+                    (np.concatenate([words.text[rare], words.text[second[other]]]) + len(ids)).astype(np.int32),
+                    np.concatenate([np.where(last, words.hashes ^ _LAST, words.hashes)[rare], keys[other]]),
+                ))
+                columns = [np.bincount(words.text, c, minlength=len(block)) for c in (None, *loss.T)]
+                sums.append(np.column_stack(columns))
+                ids += names[at : at + len(block)]
+                if sum(len(e[0]) for e in entries) > _GATHER:
+                    yield rows()
+                    part, ids, sums, entries = part + 1, [], [], []
+        if ids:
+            yield rows()
+
+    def look_up(key: tuple, entries: pd.DataFrame, table: pd.DataFrame) -> pd.DataFrame:
+        """Replace the keys of each part by the sums of their terms for each text; a key without a term adds nothing."""
+        known = np.frombuffer(b"".join(table["keys"]), np.uint64)
+        terms = np.frombuffer(b"".join(table["terms"]), np.float32).reshape(-1, 2)
+        found = []
+        for part, ids, data, keys in zip(entries["part"], entries["ids"], entries["data"], entries["keys"]):
+            if keys is None:
+                found.append((part, ids, data, None))
+                continue
+            place = _find(known, np.frombuffer(keys, np.uint64))
+            held = place < len(known)
+            texts, own = np.unique(np.frombuffer(data, np.int32)[held], return_inverse=True)
+            sums = np.column_stack([np.bincount(own, c) for c in terms[place[held]].T]).astype(np.float32)
+            found.append((part, None, texts.tobytes(), sums.tobytes()))
+        return pd.DataFrame(found, columns=["part", "ids", "data", "sums"])
+
+    def finish(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
+        """Add up the terms of each text of a part."""
+        whole = rows["sums"].isna()
+        ids, data = rows.loc[whole, ["ids", "data"]].iloc[0]
+        total = np.frombuffer(data, float).reshape(-1, 3).copy()
+        for texts, sums in rows.loc[~whole, ["data", "sums"]].itertuples(index=False):
+            total[np.frombuffer(texts, np.int32), 1:] += np.frombuffer(sums, np.float32).reshape(-1, 2)
+        means = total[:, 1:] / np.maximum(total[:, :1], 1)
+        return pd.DataFrame({"id": list(ids), "n_words": total[:, 0].astype(np.int64), "target_loss": means[:, 0], "background_loss": means[:, 1]})
+
+    texts = docs.select(docs[doc_id].cast("string").alias("id"), text_of(docs, text).alias("text"))
+    begun = texts.mapInPandas(begin, "bucket long, part long, ids array<string>, data binary, keys binary")
+    looked = begun.groupBy("bucket").cogroup(models.rest.groupBy("bucket")).applyInPandas(
+        look_up, "part long, ids array<string>, data binary, sums binary"
+    )
+    done = looked.groupBy("part").applyInPandas(finish, "id string, n_words long, target_loss double, background_loss double")
+    losses = [F.when(F.col("n_words") > 0, F.col(c)).alias(c) for c in ("target_loss", "background_loss")]
+    return done.select(F.col("id").cast(docs.schema[doc_id].dataType).alias("doc_id"), "n_words", *losses).withColumn(
+        "score", F.coalesce(F.col("background_loss") - F.col("target_loss"), F.lit(0.0))
     )

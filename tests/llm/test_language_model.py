@@ -11,11 +11,12 @@ from made_documents import docs_of
 from orderlife.llm.language_model import SMOOTHING, score, train
 
 
-def test_losses_equal_plain_counts(docs_of):
+@pytest.mark.parametrize("sizes", [{}, {"common_word": 0.2, "common_pair": 0.1, "bucket_words": 4}, {"common_word": 2, "common_pair": 2}])
+def test_losses_equal_plain_counts(docs_of, sizes):
     texts = ["a b a b c", "b a b", "c c a", None, "", "A b"]
     target = {0, 2}
     docs = docs_of(texts)
-    rows = {r.doc_id: r for r in score(docs, train(docs, docs["doc_id"].isin(*target))).collect()}
+    rows = {r.doc_id: r for r in score(docs, train(docs, docs["doc_id"].isin(*target), **sizes)).collect()}
     split = [(t or "").lower().split() for t in texts]
     for column, members in (("target_loss", target), ("background_loss", range(len(texts)))):
         single = Counter(w for i in members for w in split[i])
@@ -50,8 +51,7 @@ def test_held_out_texts_like_the_target_score_higher(docs_of):
     assert min(scores[i] for i in range(151, 200, 2)) > max(scores[i] for i in range(150, 200, 2))
 
 
-def test_rare_words_count_as_unknown(docs_of):
-    docs = docs_of(["a a a a a a a a a rare", "a odd"])
-    models = train(docs, docs["doc_id"] == 0, word_share=0.2)
-    assert len(models.vocabulary.words) == 1
-    assert models.singles.tolist() == [[9, 10], [1, 2]]
+def test_rare_words_and_pairs_count_in_a_large_corpus(docs_of):
+    docs = docs_of(["rare words", "odd words", *["a b c d e f g h " * 50_000] * 4])
+    scores = {r.doc_id: r.score for r in score(docs, train(docs, docs["doc_id"] != 1)).collect()}
+    assert scores[0] > scores[1] + 0.005
