@@ -4,6 +4,7 @@ Only places that share at least one five-word shingle with an item can reach the
 search looks at the windows around those places and at no others. There, every window as long as some item gets a
 64-bit SimHash of its words. Two fingerprints within 15 bits differ in at most one bit in one of eight
 blocks, so an index of each item's eight blocks and their one-bit neighbours finds every item within that radius.
+A text shorter than an item is one window for it, if the shingles they share weigh enough to reach the similarity.
 Candidates are then compared exactly: the weighted Jaccard similarity of five-word shingles, rarer shingles
 weighing more.
 """
@@ -41,6 +42,13 @@ class Items(NamedTuple):
     weights: dict[int, float]
     known: np.ndarray
     """Sorted hashes of all shingles."""
+    starts: np.ndarray
+    """For each known shingle, where its items begin in ``holders``; then the end."""
+    holders: np.ndarray
+    lengths: np.ndarray
+    """Words of each item."""
+    totals: np.ndarray
+    """Weight of all shingles of each item."""
 
 
 def window_prints(words: np.ndarray, length: int) -> np.ndarray:
@@ -52,16 +60,21 @@ def window_prints(words: np.ndarray, length: int) -> np.ndarray:
 
 def prepare(ids: list, texts: list[str | None]) -> Items:
     """Index benchmark items; those shorter than a shingle hold none and are never found."""
-    shingles, by_length = [], defaultdict(list)
+    shingles, by_length, lengths = [], defaultdict(list), []
     for at, text in enumerate(texts):
         words = hash_words([text])
+        lengths.append(len(words.hashes))
         shingles.append(Counter(windows(words, SHINGLE_WORDS)[0].tolist()))
         if shingles[-1]:
             by_length[len(words.hashes)].append((int(window_prints(words.hashes, len(words.hashes))[0]), at))
     holders = Counter(s for item in shingles for s in item)
     weights = {s: float(np.log1p(len(ids) / n)) for s, n in holders.items()}
     prints = {n: (np.array([p for p, _ in found], np.uint64), np.array([a for _, a in found])) for n, found in by_length.items()}
-    return Items(ids, shingles, prints, weights, np.array(sorted(holders), np.uint64))
+    known = np.array(sorted(holders), np.uint64)
+    starts = np.cumsum([0, *(holders[s] for s in known.tolist())])
+    pairs = sorted((s, at) for at, item in enumerate(shingles) for s in item)
+    totals = np.array([sum(n * weights[s] for s, n in item.items()) for item in shingles])
+    return Items(ids, shingles, prints, weights, known, starts, np.array([at for _, at in pairs], np.int64), np.array(lengths), totals)
 
 
 class BlockIndex(NamedTuple):
@@ -99,6 +112,15 @@ def similarity(a: Counter, b: Counter, weights: dict[int, float], rarest: float)
     return shared / total if total else 0.0
 
 
+def longer_items(length: int, known: np.ndarray, items: Items) -> list[int]:
+    """Items of more than ``length`` words that a text with these ``known`` shingles (places) may be similar to as a whole."""
+    size = items.starts[known + 1] - items.starts[known]
+    members = items.holders[np.repeat(items.starts[known] - np.cumsum(size) + size, size) + np.arange(size.sum())]
+    weights = np.array([items.weights[s] for s in items.known[known].tolist()])
+    shared = np.bincount(members, np.repeat(weights, size), minlength=len(items.ids))
+    return np.flatnonzero((items.lengths > length) & (shared >= (SIMILARITY - 1e-9) * items.totals)).tolist()
+
+
 def search(words: np.ndarray, shingles: np.ndarray, items: Items, indexes: dict[int, BlockIndex]) -> dict[int, tuple[float, int, int]]:
     """Best match of each item in one text: {item: (similarity, first word, number of words)}."""
     place = np.searchsorted(items.known, shingles)
@@ -123,6 +145,12 @@ def search(words: np.ndarray, shingles: np.ndarray, items: Items, indexes: dict[
                     alike = similarity(bag, items.shingles[member], items.weights, rarest)
                     if alike >= SIMILARITY and alike > best.get(member, (0.0,))[0]:
                         best[member] = (alike, first, length)
+    if len(hits) and len(words) < items.lengths.max():
+        bag = Counter(shingles.tolist())
+        for member in longer_items(len(words), place[hits], items):
+            alike = similarity(bag, items.shingles[member], items.weights, rarest)
+            if alike >= SIMILARITY:
+                best[member] = (alike, 0, len(words))
     return best
 
 

@@ -34,6 +34,15 @@ def test_planted_passages_are_found(spark, docs_of):
     assert find_passages(docs, benchmark.limit(0)).count() == 0
 
 
+def test_texts_shorter_than_an_item_are_compared_whole(spark, docs_of):
+    items = [[f"{name}{i}" for i in range(40)] for name in "ab"]
+    docs = docs_of([" ".join(w) for w in (items[0][:-1], items[0][1:], items[1][:34], items[1][:20], items[1][:4])])
+    benchmark = spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate(items)], "item_id long, text string")
+    rows = {(r.doc_id, r.item_id): r for r in find_passages(docs, benchmark).collect()}
+    assert set(rows) == {(0, 0), (1, 0), (2, 1)}
+    assert abs(rows[0, 0].similarity - 35 / 36) < 1e-9 and rows[0, 0].n_words == 39
+
+
 def test_all_fingerprints_within_the_radius_are_candidates():
     rng = np.random.default_rng(4)
     items = rng.integers(0, 2**63, 60).astype(np.uint64)
