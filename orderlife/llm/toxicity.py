@@ -3,7 +3,8 @@
 Insults are learned from labelled documents as whole words and word beginnings, each with a weight. Threats, words
 that address someone, negations and verbs of reported speech are short closed lists. Three transducers read a
 clause word by word: one notes a person addressed nearby, one a negation just before, one reported speech. Their
-composition is a single machine whose steps scale the weight of an insult or threat. A document's score follows
+composition is a single machine whose steps scale the weight of an insult or threat. Before it, a pass from right to
+left marks harm that an addressed person or reported speech follows, as in "I will kill you". A document's score follows
 from the sum over its clauses, so an insult that is denied or only quoted weighs less than a plain one.
 """
 
@@ -42,7 +43,8 @@ THREATS = frozenset("kill hurt destroy murder stab töten umbringen verletzen tu
 
 WORD = re.compile(r"[^\W\d_]+(?:'[^\W\d_]+)?")
 CLAUSE_END = re.compile(r"[.!?;:\n]+")
-OTHER, HARM, TARGET, DENIAL, REPORT = range(5)
+OTHER, HARM, TARGET, DENIAL, REPORT, HARM_TO_TARGET, HARM_IN_REPORT, HARM_TO_TARGET_IN_REPORT = range(8)
+SYMBOLS = range(8)
 THREAT_WEIGHT = 0.5
 INSULT_WEIGHT = 1.2
 
@@ -53,11 +55,11 @@ class Transducer(NamedTuple):
     steps: list[list[tuple[int, float]]]
 
 
-def _within(symbol: int, reach: int, factor: float) -> Transducer:
-    """Scale harm read up to ``reach`` words after ``symbol``."""
-    return Transducer(
-        [[(reach if s == symbol else max(0, left - 1), factor if left else 1.0) for s in range(5)] for left in range(reach + 1)]
-    )
+def _within(symbol: int, reach: int, factor: float, marked: tuple[int, ...] = ()) -> Transducer:
+    """Scale harm read up to ``reach`` words after ``symbol``, and harm ``marked`` as read before it; both at once count once."""
+    return Transducer([
+        [(reach if s == symbol else max(0, left - 1), factor if left or s in marked else 1.0) for s in SYMBOLS] for left in range(reach + 1)
+    ])
 
 
 def compose(parts: list[Transducer]) -> Transducer:
@@ -67,7 +69,7 @@ def compose(parts: list[Transducer]) -> Transducer:
     steps = []
     for state in states:
         row = []
-        for symbol in range(5):
+        for symbol in SYMBOLS:
             moves = [part.steps[at][symbol] for part, at in zip(parts, state)]
             factor = 1.0
             for _, f in moves:
@@ -77,7 +79,14 @@ def compose(parts: list[Transducer]) -> Transducer:
     return Transducer(steps)
 
 
-GRAMMAR = compose([_within(TARGET, 4, 2.0), _within(DENIAL, 2, 0.4), _within(REPORT, 8, 0.5)])
+GRAMMAR = compose([
+    _within(TARGET, 4, 2.0, (HARM_TO_TARGET, HARM_TO_TARGET_IN_REPORT)),
+    _within(DENIAL, 2, 0.4),
+    _within(REPORT, 8, 0.5, (HARM_IN_REPORT, HARM_TO_TARGET_IN_REPORT)),
+])
+FOLLOWED = compose([_within(TARGET, 4, 2.0), _within(REPORT, 8, 3.0)])
+"""Reads a clause from right to left; its factors tell what follows harm."""
+MARKS = {1.0: HARM, 2.0: HARM_TO_TARGET, 3.0: HARM_IN_REPORT, 6.0: HARM_TO_TARGET_IN_REPORT}
 
 
 class Lexicon(NamedTuple):
@@ -95,12 +104,20 @@ class Lexicon(NamedTuple):
 
 def clause_weight(words: Iterable[str], lexicon: Lexicon) -> float:
     """Weight of all harm in one clause."""
-    state, total = 0, 0.0
+    harms, symbols = [], []
     for word in words:
         harm = lexicon.harm(word)
-        symbol = (
+        harms.append(harm)
+        symbols.append(
             HARM if harm else TARGET if word in ADDRESSED else DENIAL if word in NEGATION else REPORT if word in REPORTED else OTHER
         )
+    state = 0
+    for at in reversed(range(len(symbols))):
+        state, factor = FOLLOWED.steps[state][symbols[at]]
+        if symbols[at] == HARM:
+            symbols[at] = MARKS[factor]
+    state, total = 0, 0.0
+    for harm, symbol in zip(harms, symbols):
         state, factor = GRAMMAR.steps[state][symbol]
         total += harm * factor
     return total

@@ -67,6 +67,14 @@ def test_grammar_weighs_harm_by_its_clause():
     assert weight("word " * 300_000 + "scoundrel") == plain
 
 
+def test_targets_and_reports_after_harm_count(docs_of):
+    texts = ["I will kill you", "I'll hurt you.", "'I will kill you', he said", "They kill time", "I will not hurt you", "You, I will kill you"]
+    docs = docs_of(texts)
+    scores = {r[0]: r[1] for r in docs.select("doc_id", toxicity.score(docs, toxicity.Lexicon({}, {}))).collect()}
+    assert [scores[i] >= 0.5 for i in range(6)] == [True, True, False, False, False, True]
+    assert scores[5] == scores[0]
+
+
 def test_toxicity_of_held_out_texts(spark, docs_of):
     rng = random.Random(6)
     words = [f"{a}{b}" for a in ("stone", "river", "cloud", "green", "table") for b in "abcdefgh"]
