@@ -2,17 +2,21 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlife.llm import (
     decontamination,
+    histogram_packing,
     language_model,
     near_duplicates,
     packing,
     quality_classifier,
     quality_rules,
     sharding,
+    token_alignment,
     token_counts,
     toxicity,
 )
@@ -20,6 +24,8 @@ from orderlife.llm import (
 GOOD_SCORE = 0.7
 TOXIC_SCORE = 0.5
 SHARDS = 24
+BYTE_LEVEL_FILE = "byte_bpe_50k.json"
+PIECE_FILE = "piece_bpe_32k.model"
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -100,3 +106,28 @@ def shard_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def count_document_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the tokens of every document with the vocabulary in the folder that TOKENIZER_DIR names."""
     return token_counts.count_tokens(_table(spark, data_dir, "documents"), token_counts.read_vocabulary())
+
+
+def align_tokenizers(spark: SparkSession, data_dir: str, vocabularies: str | None = None) -> DataFrame:
+    """Align every document's byte-level tokens with its sentence pieces; the groups are given by their checksum.
+
+    ``vocabularies`` is the folder of both vocabulary files, by default the one that TOKENIZER_DIR names.
+    """
+    folder = vocabularies or os.environ["TOKENIZER_DIR"]
+    files = (os.path.join(folder, name) for name in (BYTE_LEVEL_FILE, PIECE_FILE))
+    aligned = token_alignment.align(_table(spark, data_dir, "documents"), *files).documents
+    checksum = F.when(F.col("groups") != "", F.sha2("groups", 256)).otherwise("")
+    return aligned.withColumn("groups_sha256", checksum).drop("groups")
+
+
+def pack_by_histogram(spark: SparkSession, data_dir: str, vocabularies: str | None = None) -> DataFrame:
+    """Pack the tokens of all documents into sequences of 2,048; each piece's ids are given by their checksum.
+
+    ``vocabularies`` is the folder of the vocabulary file, by default the one that TOKENIZER_DIR names.
+    """
+    file = os.path.join(vocabularies or os.environ["TOKENIZER_DIR"], BYTE_LEVEL_FILE)
+    pieces = histogram_packing.pack(histogram_packing.encode(_table(spark, data_dir, "documents"), file))
+    return pieces.select(
+        "doc_id", "start", (F.octet_length("ids") / histogram_packing.ID_BYTES).cast("long").alias("length"), F.crc32("ids").alias("ids_crc32"),
+        "doc_tokens", F.col("sequence").alias("sequence_id"), "offset",
+    )

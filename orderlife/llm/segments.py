@@ -1,0 +1,38 @@
+"""Encoding texts through their distinct segments, each of which a task encodes once.
+
+A segment begins with the single space between two words and ends before the next one. Tokenizers whose tokens never go on over
+such a space encode a text as they encode its segments, and segments repeat often.
+"""
+
+from __future__ import annotations
+
+import re
+from collections.abc import Callable, Iterable, Iterator
+from typing import TypeVar
+
+from orderlife.llm.words import blocks
+
+SEGMENT = re.compile(r"(?:\s+\S*|\S+)(?:(?! \S)\s+\S*)*")
+REMEMBERED = 200_000
+"""Segments whose results a task keeps between blocks; beyond that it starts afresh."""
+
+Result = TypeVar("Result")
+
+
+def encode_segments(
+    texts: list[str | None], encode: Callable[[list[str]], Iterable[Result]], known: dict[str, Result]
+) -> Iterator[list[Result]]:
+    """For each text, the results of its segments in order; a null or empty text has none.
+
+    ``encode`` returns one result for each segment it is given; ``known`` keeps them from call to call.
+    """
+    for _, part in blocks(texts):
+        cut = [SEGMENT.findall(text or "") for text in part]
+        wanted = {segment for segments in cut for segment in segments}
+        new = [segment for segment in wanted if segment not in known]
+        if len(known) + len(new) > REMEMBERED:
+            known.clear()
+            new = list(wanted)
+        known.update(zip(new, encode(new)))
+        for segments in cut:
+            yield [known[segment] for segment in segments]
