@@ -17,11 +17,10 @@ from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
-import tokenizers
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderlife.llm.segments import encode_segments
+from orderlife.llm import byte_level
 from orderlife.llm.shared import stored, text_of
 
 CAPACITY = 2_048
@@ -75,27 +74,18 @@ def pack_lengths(counts: dict[int, int], capacity: int) -> list[Pattern]:
 def encode(docs: DataFrame, vocabulary: str, doc_id: str = "doc_id", text: str = "text", end_token: int = END_TOKEN) -> DataFrame:
     """Return (doc_id, ids) of every document: 32-bit little-endian token ids, the last of which is ``end_token``.
 
-    ``vocabulary`` is a byte-level BPE file of the ``tokenizers`` library. No special token is
-    added, and their names in a text are plain text. Null texts count as empty.
+    ``vocabulary`` is a byte-level BPE file of the ``tokenizers`` library. No special token is added, and their names in a text are
+    plain text. Null texts count as empty.
     """
-    with open(vocabulary, encoding="utf-8") as file:
-        sent = docs.sparkSession.sparkContext.broadcast({"file": file.read()})
+    sent = docs.sparkSession.sparkContext.broadcast({"pieces": byte_level.read_pieces(vocabulary)})
 
+    @F.pandas_udf("binary")
     def ids(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        # A worker process opens the tokenizer once and keeps what it encoded from task to task.
-        if "tokenizer" not in sent.value:
-            sent.value.update(tokenizer=tokenizers.Tokenizer.from_str(sent.value["file"]), known={})
-            sent.value["tokenizer"].encode_special_tokens = True
-        tokenizer, known = sent.value["tokenizer"], sent.value["known"]
-
-        def encoded(segments: list[str]) -> Iterator[bytes]:
-            return (np.array(e.ids, "<u4").tobytes() for e in tokenizer.encode_batch_fast(segments, add_special_tokens=False))
-
-        last = np.array([end_token], "<u4").tobytes()
+        encoding = byte_level.opened(sent.value)
         for texts in batches:
-            yield pd.Series([b"".join(parts) + last for parts in encode_segments(texts.tolist(), encoded, known)], dtype=object)
+            yield pd.Series([np.array([*encoding.encode_ordinary(t or ""), end_token], "<u4").tobytes() for t in texts], dtype=object)
 
-    return docs.select(docs[doc_id].alias("doc_id"), F.pandas_udf(ids, "binary")(text_of(docs, text)).alias("ids"))
+    return docs.select(docs[doc_id].alias("doc_id"), ids(text_of(docs, text)).alias("ids"))
 
 
 def pack(encoded: DataFrame, capacity: int = CAPACITY) -> DataFrame:

@@ -5,7 +5,10 @@ import random
 from collections import Counter
 from functools import reduce
 
+from tokenizers import Tokenizer
+
 from made_documents import docs_of
+from orderlife.llm.byte_level import read_pieces
 from orderlife.llm.jobs import BYTE_LEVEL_FILE, PIECE_FILE
 from orderlife.llm.token_alignment import Aligner, Fragment, align, compose
 
@@ -15,7 +18,9 @@ EMPTY = (0, 0, 0, 0, 0, 0, "")
 
 def plain_alignment(texts):
     """The expected row of each text."""
-    aligner = Aligner(open(FILES[0]).read(), open(FILES[1], "rb").read())
+    aligner = Aligner({"pieces": read_pieces(FILES[0]), "model": open(FILES[1], "rb").read()})
+    byte_level = Tokenizer.from_file(FILES[0])
+    byte_level.encode_special_tokens = True
     groups, links = [], []
     for text in texts:
         groups.append([])
@@ -23,7 +28,7 @@ def plain_alignment(texts):
         b = aligner.b.encode(text or "")
         if not text or b"".join(aligner.b_bytes[i] for i in b) != f" {text}".encode():
             continue
-        a = iter(aligner.a.encode(" " + text, add_special_tokens=False).ids)
+        a = iter(byte_level.encode(" " + text, add_special_tokens=False).ids)
         own_a, own_b, end_a, end_b = [], [], 0, 0
         for piece in b:
             own_b.append(piece)
