@@ -17,7 +17,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlife.llm import byte_level
@@ -25,7 +25,8 @@ from orderlife.llm.shared import stored, text_of
 
 CAPACITY = 2_048
 END_TOKEN = 1
-ID_BYTES = 4
+ID_KIND = "<u2"
+"""Numpy type of ids in encoded documents; "<u4" for vocabularies of more than 65,536 tokens."""
 
 
 class Pattern(NamedTuple):
@@ -71,8 +72,10 @@ def pack_lengths(counts: dict[int, int], capacity: int) -> list[Pattern]:
     return placed
 
 
-def encode(docs: DataFrame, vocabulary: str, doc_id: str = "doc_id", text: str = "text", end_token: int = END_TOKEN) -> DataFrame:
-    """Return (doc_id, ids) of every document: 32-bit little-endian token ids, the last of which is ``end_token``.
+def encode(
+    docs: DataFrame, vocabulary: str, doc_id: str = "doc_id", text: str = "text", end_token: int = END_TOKEN, kind: str = ID_KIND
+) -> DataFrame:
+    """Return (doc_id, ids) of every document: token ids as numbers of ``kind``, the last of which is ``end_token``.
 
     ``vocabulary`` is a byte-level BPE file of the ``tokenizers`` library. No special token is added, and their names in a text are
     plain text. Null texts count as empty.
@@ -83,19 +86,19 @@ def encode(docs: DataFrame, vocabulary: str, doc_id: str = "doc_id", text: str =
     def ids(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         encoding = byte_level.opened(sent.value)
         for texts in batches:
-            yield pd.Series([np.array([*encoding.encode_ordinary(t or ""), end_token], "<u4").tobytes() for t in texts], dtype=object)
+            yield pd.Series([np.array([*encoding.encode_ordinary(t or ""), end_token], kind).tobytes() for t in texts], dtype=object)
 
     return docs.select(docs[doc_id].alias("doc_id"), ids(text_of(docs, text)).alias("ids"))
 
 
-def pack(encoded: DataFrame, capacity: int = CAPACITY) -> DataFrame:
+def pack(encoded: DataFrame, capacity: int = CAPACITY, kind: str = ID_KIND) -> DataFrame:
     """Pack documents (doc_id, ids) as ``encode`` returns them; a row per piece: (doc_id, start, ids, doc_tokens, sequence, offset).
 
-    Every token of every document is in exactly one piece. ``start`` counts the document's tokens before the piece, ``offset`` those of
+    Every token of every document is in exactly one piece, whose ``ids`` are 32-bit little-endian numbers. ``start`` counts the document's tokens before the piece, ``offset`` those of
     the sequence. Repeated rows are documents of their own; a document without ids has no piece.
     """
     spark = encoded.sparkSession
-    size = (F.octet_length("ids") / ID_BYTES).cast("long")
+    size = (F.octet_length("ids") / np.dtype(kind).itemsize).cast("long")
     docs = stored(encoded.select("doc_id", "ids", size.alias("tokens"), F.monotonically_increasing_id().alias("row")).where("tokens > 0"))
     # Documents of one length may be a large part of all, so they are ranked in as many parts as there are tasks.
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -112,21 +115,20 @@ def pack(encoded: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     shared = max((sequence + p.count for p in patterns for _, _, sequence, _ in p.pieces), default=0)
     span = capacity * max(histogram.values(), default=0)
 
-    @F.pandas_udf("array<struct<start:long,n:long,sequence:long,offset:long>>")
-    def pieces(tokens: pd.Series, ranks: pd.Series) -> pd.Series:
-        wholes, rests = np.divmod(tokens.to_numpy(), capacity)
+    @F.pandas_udf("array<struct<start:long,ids:binary,sequence:long,offset:long>>")
+    def pieces(ids: pd.Series, ranks: pd.Series) -> pd.Series:
+        tokens = [np.frombuffer(own, kind).astype("<u4") for own in ids]
+        wholes, rests = np.divmod(np.fromiter(map(len, tokens), np.int64, len(tokens)), capacity)
         found = []
-        for whole, rest, rank, at in zip(wholes, rests, ranks, np.searchsorted(firsts, (rests << 48) + ranks.to_numpy(), side="right") - 1):
+        for own, whole, rest, rank, at in zip(tokens, wholes, rests, ranks, np.searchsorted(firsts, (rests << 48) + ranks.to_numpy(), side="right") - 1):
             # Sequences that one document fills are numbered after the shared ones.
-            own = [(k * capacity, capacity, shared + k * span + rank * capacity + rest, 0) for k in range(whole)]
-            cut = patterns[at].later(rank - patterns[at].first).pieces if rest else ()
-            found.append(own + [(whole * capacity + start, *piece) for start, *piece in cut])
+            places = [(k * capacity, capacity, shared + k * span + rank * capacity + rest, 0) for k in range(whole)]
+            if rest:
+                places += [(whole * capacity + start, *piece) for start, *piece in patterns[at].later(rank - patterns[at].first).pieces]
+            found.append([(start, own[start : start + n].tobytes(), *place) for start, n, *place in places])
         return pd.Series(found, dtype=object)
 
-    placed = ranked.select("row", pieces("tokens", F.col("before") + F.col("place")).alias("pieces"))
-
-    def piece(p: Column) -> Column:
-        ids = F.substring("ids", (p["start"] * ID_BYTES + 1).cast("int"), (p["n"] * ID_BYTES).cast("int"))
-        return F.struct(p["start"].alias("start"), ids.alias("ids"), F.col("tokens").alias("doc_tokens"), p["sequence"].alias("sequence"), p["offset"].alias("offset"))
-
-    return docs.join(placed, "row").select("doc_id", F.inline(F.transform("pieces", piece)))
+    placed = docs.join(ranked.select("row", (F.col("before") + F.col("place")).alias("rank")), "row")
+    return placed.select("doc_id", F.col("tokens").alias("doc_tokens"), F.inline(pieces("ids", "rank"))).select(
+        "doc_id", "start", "ids", "doc_tokens", "sequence", "offset"
+    )

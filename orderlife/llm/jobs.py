@@ -128,6 +128,6 @@ def pack_by_histogram(spark: SparkSession, data_dir: str, vocabularies: str | No
     file = os.path.join(vocabularies or os.environ["TOKENIZER_DIR"], BYTE_LEVEL_FILE)
     pieces = histogram_packing.pack(histogram_packing.encode(_table(spark, data_dir, "documents"), file))
     return pieces.select(
-        "doc_id", "start", (F.octet_length("ids") / histogram_packing.ID_BYTES).cast("long").alias("length"), F.crc32("ids").alias("ids_crc32"),
+        "doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("length"), F.crc32("ids").alias("ids_crc32"),
         "doc_tokens", F.col("sequence").alias("sequence_id"), "offset",
     )
