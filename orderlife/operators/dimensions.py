@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -20,10 +22,19 @@ def dim_products(products: DataFrame) -> DataFrame:
     return products.select("product_id", "product_name", "category", "subcategory", "cogs").distinct()
 
 
-def dim_date_for(fact: DataFrame) -> DataFrame:
-    """Calendar spanning the fact's first to last order date (one row if the fact is empty of dates)."""
-    bounds = fact.agg(F.min("order_date").alias("_lo"), F.max("order_date").alias("_hi"))
-    days = bounds.where(F.col("_lo").isNotNull()).select(
+def dim_date_for(fact: DataFrame, start: date | None = None, end: date | None = None) -> DataFrame:
+    """Calendar from ``start`` to ``end``, by default the fact's first and last order date; empty without either.
+
+    With both given, for example a whole year, the fact is not read.
+    """
+    if start and end:
+        bounds = fact.sparkSession.createDataFrame([(start, end)], "_lo date, _hi date")
+    else:
+        given = [F.lit(day).cast("date") for day in (start, end)]
+        bounds = fact.agg(F.coalesce(given[0], F.min("order_date")).alias("_lo"), F.coalesce(given[1], F.max("order_date")).alias("_hi"))
+    # A calendar never runs backwards, also where a given day lies beyond the fact's.
+    bounds = bounds.where("_lo <= _hi")
+    days = bounds.select(
         F.explode(F.sequence("_lo", "_hi", F.expr("INTERVAL 1 DAY"))).alias("date")
     )
     d = F.col("date")

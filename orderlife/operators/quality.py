@@ -1,9 +1,7 @@
 """Data-quality audits, validation counts and quarantines over the raw tables.
 
-These report problems rather than stop a load. Counts include repeated rows.
-Each audit is one aggregate pass per table plus one anti-join per reference;
-key and reference checks use ``groupBy`` and ``left_anti`` joins so nothing is
-collected to the driver.
+These report problems rather than stop a load. Counts include repeated rows, and
+nothing is collected to the driver.
 """
 
 from __future__ import annotations
@@ -18,8 +16,6 @@ from orderlife.functions import count_true
 from orderlife.operators.cleaning import FALSE_WORDS, TRUE_WORDS, clean_status, drop_copies, stage_customers
 from orderlife.sources.schemas import DECLARED_SIZES, RULES, TABLE_COLUMNS, key_column, spark_type
 
-AUDIT_SCHEMA = "table_name string, rule string, violations bigint"
-
 ORDER_AMOUNTS = ("gross_revenue", "discount_amount", "net_revenue", "shipping_cost", "payment_fee")
 ORDER_TEXT_LIMIT = 50
 
@@ -32,55 +28,49 @@ def _range_violation(col: str, low: float, exclusive: bool, high: float | None)
     return c.isNotNull() & bad
 
 
+def _row_checks(name: str) -> list[tuple[str, Column]]:
+    """Rules of table ``name`` that a row breaks or keeps by itself, with the condition that breaks them."""
+    rules = RULES[name]
+    return [
+        *((f"not_null:{c}", F.col(c).isNull()) for c in rules.not_null),
+        *((f"range:{c}", _range_violation(c, *bounds)) for c, bounds in rules.ranges.items()),
+        *((f"length:{c}", F.length(F.col(c)) > F.lit(n)) for c, n in rules.max_length.items()),
+    ]
+
+
 def audit_raw_tables(tables: dict[str, DataFrame]) -> DataFrame:
     """Violations of key, reference, required-value, range and length rules, per (table, rule).
 
     Zero counts are reported too. ``tables`` maps each raw table name to its DataFrame.
+
+    Each table is read once. A row sends its key, and every key of another table that it refers to, to the table that owns the
+    key. One grouping by owner and key then tells which keys repeat and which references find none. A broken rule of the row itself is
+    sent as an absent key to an owner of its own, so the same grouping counts it.
     """
-    parts: list[DataFrame] = []
+    references: dict[str, list[tuple[str, str]]] = {name: [] for name in RULES}
     for name, rules in RULES.items():
-        df = tables[name]
-        key = key_column(name)
-        counts = df.groupBy(key).agg(F.count("*").alias("_n"))
-        parts.append(
-            counts.agg(
-                F.lit(name).alias("table_name"),
-                F.lit("primary_key").alias("rule"),
-                F.coalesce(F.sum(F.when(F.col(key).isNull() | (F.col("_n") > 1), F.col("_n"))), F.lit(0))
-                .cast("bigint")
-                .alias("violations"),
-            )
-        )
         for fk in rules.foreign_keys:
-            parent_keys = tables[fk.parent].select(F.col(fk.parent_column).alias(fk.column)).distinct()
-            orphans = df.where(F.col(fk.column).isNotNull()).join(parent_keys, fk.column, "left_anti")
-            parts.append(
-                orphans.agg(
-                    F.lit(name).alias("table_name"),
-                    F.lit(f"foreign_key:{fk.column}").alias("rule"),
-                    F.count("*").cast("bigint").alias("violations"),
-                )
-            )
-        checks: list[tuple[str, Column]] = []
-        checks += [(f"not_null:{c}", F.col(c).isNull()) for c in rules.not_null]
-        checks += [(f"range:{c}", _range_violation(c, *bounds)) for c, bounds in rules.ranges.items()]
-        checks += [(f"length:{c}", F.length(F.col(c)) > F.lit(n)) for c, n in rules.max_length.items()]
-        if checks:
-            one_pass = df.agg(*[count_true(cond).alias(f"_c{i}") for i, (_, cond) in enumerate(checks)])
-            stacked = F.explode(
-                F.array(
-                    *[
-                        F.struct(F.lit(rule).alias("rule"), F.col(f"_c{i}").alias("violations"))
-                        for i, (rule, _) in enumerate(checks)
-                    ]
-                )
-            )
-            parts.append(
-                one_pass.select(stacked.alias("_r")).select(
-                    F.lit(name).alias("table_name"), F.col("_r.rule").alias("rule"), F.col("_r.violations").cast("bigint").alias("violations")
-                )
-            )
-    return reduce(DataFrame.unionByName, parts)
+            references[fk.parent].append((name, fk.column))
+    names = [(name, 0, name, "primary_key") for name in RULES]
+    sent = []
+    for name in RULES:
+        entries = [F.struct(F.lit(name).alias("owner"), F.col(key_column(name)).alias("key"), F.lit(0).alias("role"))]
+        for fk in RULES[name].foreign_keys:
+            role = 1 + references[fk.parent].index((name, fk.column))
+            names.append((fk.parent, role, name, f"foreign_key:{fk.column}"))
+            reference = F.struct(F.lit(fk.parent).alias("owner"), F.col(fk.column).alias("key"), F.lit(role).alias("role"))
+            entries.append(F.when(F.col(fk.column).isNotNull(), reference))
+        for rule, broken in _row_checks(name):
+            names.append((f"{name} {rule}", 0, name, rule))
+            entries.append(F.when(broken, F.struct(F.lit(f"{name} {rule}").alias("owner"), F.lit(None).cast("bigint").alias("key"), F.lit(0).alias("role"))))
+        sent.append(tables[name].select(F.inline(F.array_compact(F.array(*entries)))))
+    roles = range(1 + max(map(len, references.values())))
+    keys = reduce(DataFrame.unionAll, sent).groupBy("owner", "key").agg(*[F.count_if(F.col("role") == role).alias(f"n{role}") for role in roles])
+    broken = [F.when(F.col("key").isNull() | (F.col("n0") > 1), F.col("n0")), *[F.when(F.col("n0") == 0, F.col(f"n{role}")) for role in roles[1:]]]
+    found = keys.groupBy("owner").agg(*[F.sum(column).alias(f"n{role}") for role, column in zip(roles, broken)])
+    every = keys.sparkSession.createDataFrame(names, "owner string, role int, table_name string, rule string")
+    violations = F.coalesce(F.get(F.array(*[f"n{role}" for role in roles]), F.col("role")), F.lit(0))
+    return every.join(found, "owner", "left").select("table_name", "rule", violations.alias("violations"))
 
 
 def orders_before_signup(orders: DataFrame, customers: DataFrame) -> DataFrame:
@@ -233,16 +223,17 @@ def audit_type_bounds(df: DataFrame, name: str) -> DataFrame:
     """Per text and decimal column of table ``name``: declared type, values, the widest one, and those that do not fit.
 
     ``df`` is the input as read, before any conversion. A text's width is its characters, a decimal's the digits before its
-    point. One pass over the table.
+    point; a text that is no number has none. A column that the input lacks has no values. One pass over the table.
     """
     rows = []
     for column, declared in DECLARED_SIZES[name].items():
-        value, sizes = F.col(column), [int(n) for n in re.findall(r"\d+", declared)]
+        value = F.col(column) if column in df.columns else F.lit(None).cast("string")
+        sizes = [int(n) for n in re.findall(r"\d+", declared)]
         if declared.startswith("varchar"):
             width = F.char_length(value.cast("string"))
             too_wide = width > sizes[0]
         else:
-            size = F.abs(value.cast("decimal(38,10)"))
+            size = F.abs(value.try_cast("decimal(38,10)"))
             width = F.when(size < 1, 0).otherwise(F.char_length(F.floor(size).cast("string")))
             too_wide = F.round(size, sizes[1]) >= 10 ** (sizes[0] - sizes[1])
         rows.append(

@@ -9,6 +9,7 @@ that input folder, replacing any previous copy, and return the stored table.
 from __future__ import annotations
 
 from collections.abc import Iterable
+from datetime import date
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -283,9 +284,9 @@ def dim_products(spark: SparkSession, data_dir: str) -> DataFrame:
     return dimensions.dim_products(raw_tables(spark, data_dir).products)
 
 
-def dim_date(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Date dimension spanning the fact's first to last order date."""
-    return dimensions.dim_date_for(lifecycle_fact(spark, data_dir))
+def dim_date(spark: SparkSession, data_dir: str, start: date | None = None, end: date | None = None) -> DataFrame:
+    """Date dimension from ``start`` to ``end``, by default the fact's first and last order date."""
+    return dimensions.dim_date_for(lifecycle_fact(spark, data_dir), start, end)
 
 
 def approx_monthly_active_customers(spark: SparkSession, data_dir: str) -> DataFrame:
