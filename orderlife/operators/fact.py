@@ -14,8 +14,11 @@ customer, a day and a block of a million order ids:
 2. a table of groups holds each one's order count and revenue; the per-customer
    window runs over this table, which has about one row per day a customer
    bought, however many orders the customer has;
-3. the orders are joined back on their group -- the partitioning from step 1 is
-   reused -- and numbered within it by order_id.
+3. the orders are joined back on their group and numbered within it by order_id.
+
+Steps 2 and 3 both read the orders of step 1. A lazy fact computes them twice, each time with the columns
+that a query needs. ``fact_of_stored_orders`` reads them from a table in which they are already dealt by group, so raw orders
+are read once and shuffled once.
 
 An order's number is the orders in earlier groups plus its place in its own;
 its gap is 0 within a group and the distance to the day of the group before
@@ -89,18 +92,18 @@ def dominant_category(items: DataFrame, products: DataFrame) -> DataFrame:
 # Orders of one customer and day are numbered in blocks of this many consecutive order ids. Ids are
 # unique, so a block never holds more orders than that, however busy the account.
 BLOCK_IDS = 1_000_000
-_GROUP = ["customer_id", "_day", "_block"]
+GROUP = ["customer_id", "_day", "_block"]
 
 
 def _grouped(orders: DataFrame) -> DataFrame:
     """Partition orders by customer, day and block of order ids; every later step shares this partitioning."""
     block = F.floor(F.col("order_id") / F.lit(BLOCK_IDS))
-    return orders.withColumns({"_day": _day_key(), "_block": block}).repartition(*_GROUP)
+    return orders.withColumns({"_day": _day_key(), "_block": block}).repartition(*GROUP)
 
 
 def completed_orders_by_day(raw_orders: DataFrame) -> DataFrame:
     """Distinct, cleaned completed orders. The raw status is tested first, so other orders are never shuffled."""
-    return clean_orders(drop_copies(_grouped(raw_orders.where(is_completed("order_status"))), [*_GROUP, "order_id"]))
+    return clean_orders(drop_copies(_grouped(raw_orders.where(is_completed("order_status"))), [*GROUP, "order_id"]))
 
 
 def completed_from_staged(staged_orders: DataFrame) -> DataFrame:
@@ -108,14 +111,19 @@ def completed_from_staged(staged_orders: DataFrame) -> DataFrame:
     return _grouped(staged_orders.where(F.col("order_status") == F.lit(COMPLETED)))
 
 
+def orders_by_group(orders: DataFrame) -> DataFrame:
+    """Distinct cleaned orders of any status with their group, to be stored for ``fact_of_stored_orders``."""
+    return clean_orders(drop_copies(_grouped(orders), [*GROUP, "order_id"]))
+
+
 def _customer_days(completed: DataFrame) -> DataFrame:
     """Per group: orders and revenue of the customer, orders in earlier groups and the day of the group before."""
-    days = completed.groupBy(*_GROUP).agg(F.count("*").alias("_n"), F.sum("net_revenue").alias("_net"))
+    days = completed.groupBy(*GROUP).agg(F.count("*").alias("_n"), F.sum("net_revenue").alias("_net"))
     by_customer = Window.partitionBy("customer_id")
     ordered = by_customer.orderBy("_day", "_block")
     real_day = F.when(F.col("_day") != F.lit(_NO_DATE).cast("date"), F.col("_day"))
     return days.select(
-        *_GROUP,
+        *GROUP,
         F.coalesce(
             F.sum("_n").over(ordered.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
         ).alias("_before"),
@@ -159,8 +167,8 @@ def fact_from_parts(
         .join(_first_categories(keys, dominant), "customer_id")
         .join(staged_customers.select("customer_id", *CUSTOMER_COLUMNS), "customer_id")
     )
-    within = F.row_number().over(Window.partitionBy(*_GROUP).orderBy("order_id"))
-    joined = completed.withColumn("_within", within).join(per_day, _GROUP)
+    within = F.row_number().over(Window.partitionBy(*GROUP).orderBy("order_id"))
+    joined = completed.withColumn("_within", within).join(per_day, GROUP)
     numbered = joined.withColumn("order_number", (F.col("_before") + F.col("_within")).cast("bigint"))
     gap = (
         F.when(F.col("order_number") == 1, F.lit(None))
@@ -190,6 +198,12 @@ def build_fact(
     )
 
 
+def fact_of_stored_orders(orders: DataFrame, raw_customers: DataFrame, items: DataFrame, products: DataFrame) -> DataFrame:
+    """The lifecycle fact from ``orders_by_group``, stored in files dealt by ``GROUP``."""
+    completed = orders.where(F.col("order_status") == F.lit(COMPLETED))
+    return fact_from_parts(completed, stage_customers(raw_customers, orders), dominant_category(items, products))
+
+
 def preview_fact(fact: DataFrame, n: int = 10) -> DataFrame:
     """The ``n`` fact rows with the smallest order_id, sorted; a repeatable sample to inspect."""
     return fact.orderBy("order_id").limit(n)

@@ -150,7 +150,7 @@ def fact_dropped_customers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def build_fact_customer_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the lifecycle fact from the raw tables and store it, replacing the previous copy."""
-    return pipeline.open_step(spark, data_dir, "fact").write(lifecycle_fact(spark, data_dir), "fact_customer_orders")
+    return pipeline.store_fact(pipeline.open_step(spark, data_dir, "fact"), raw_tables(spark, data_dir))
 
 
 def preview_fact(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -351,13 +351,11 @@ def ingest_raw_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def publish_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store the three dimensions and six marts for reporting and report their row counts."""
-    wh = pipeline.open_step(spark, data_dir, "ingest")
+    """Publish the three dimensions and six marts for reporting as one release and report their row counts."""
+    wh = pipeline.open_step(spark, data_dir, "stage")
+    customers = wh.write(staged_customers(spark, data_dir), "stg_customers")
     raw = raw_tables(spark, data_dir)
-    wh.write(raw.products, "raw_products")
-    wh.write(staged_customers(spark, data_dir), "stg_customers")
-    wh.write(lifecycle_fact(spark, data_dir), "fact_customer_orders")
-    return pipeline.publish_star_schema(wh)
+    return pipeline.publish_star_schema(wh, pipeline.store_fact(wh, raw), customers, raw.products)
 
 
 def lifecycle_full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -406,6 +404,19 @@ def streaming_fact_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return streams.read_fact(spark, out)
 
 
+def streaming_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish a new release of the star schema for the orders that have arrived; return its cohort retention.
+
+    A stop at any point leaves the last release as it is, and the next run goes on from the last order file taken in.
+    """
+    out, ck = _stream_dirs(spark, data_dir, "star_schema")
+    raw, wh = raw_tables(spark, data_dir), Warehouse(spark, out)
+    streams.refresh_fact(_orders_stream(spark, data_dir), raw.customers, raw.items, raw.products, out, ck)
+    customers = cleaning.stage_customers(raw.customers, streams.read_arrived_orders(spark, out))
+    pipeline.publish_star_schema(wh, streams.read_fact(spark, out), wh.write(customers, "stg_customers"), raw.products)
+    return pipeline.read_star_schema(wh)["cohort_retention"]
+
+
 def streaming_reengagement_triggers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers due a re-engagement message as order files arrive, and whether they came back."""
     out, ck = _stream_dirs(spark, data_dir, "reengagement_triggers")

@@ -11,6 +11,7 @@ left in place.
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Mapping
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,7 +23,7 @@ from orderlife.sources.schemas import RAW_TABLES, key_column
 from orderlife.sources.store import Warehouse
 
 # Bumped whenever a step's output changes, so markers left by older code are not trusted.
-PIPELINE_VERSION = "2"
+PIPELINE_VERSION = "3"
 
 STAR_TABLES = (
     "dim_customers",
@@ -74,25 +75,31 @@ def stage(wh: Warehouse) -> None:
     wh.write(cleaning.stage_tickets(raw["customer_support_tickets"]), "stg_tickets")
 
 
-def build_fact(wh: Warehouse) -> DataFrame:
-    """The fact from the stored staged orders and customers and the raw lines and products."""
-    raw = _raw(wh)
-    fact = fact_ops.fact_from_parts(
-        fact_ops.completed_from_staged(wh.read("stg_orders")),
-        wh.read("stg_customers"),
-        fact_ops.dominant_category(raw["order_items"], raw["products"]),
-    )
+def store_fact(wh: Warehouse, raw: Mapping[str, DataFrame]) -> DataFrame:
+    """Store the fact built from raw tables; orders are stored once on the way, dealt by customer and day."""
+    orders = wh.write_bucketed(fact_ops.orders_by_group(raw["shop_orders"]), "orders_by_customer", fact_ops.GROUP)
+    fact = fact_ops.fact_of_stored_orders(orders, raw["customers"], raw["order_items"], raw["products"])
     return wh.write(fact, "fact_customer_orders")
 
 
-def publish_star_schema(wh: Warehouse) -> DataFrame:
-    """Store three dimensions and six marts from the stored fact; report each table's row count."""
-    spark = wh.spark
-    fact = wh.read("fact_customer_orders")
-    customers = wh.read("stg_customers")
+def build_fact(wh: Warehouse) -> DataFrame:
+    return store_fact(wh, _raw(wh))
+
+
+STAR_SCHEMA = "star_schema"
+
+
+def publish_star_schema(wh: Warehouse, fact: DataFrame | None = None, customers: DataFrame | None = None, products: DataFrame | None = None) -> DataFrame:
+    """Publish three dimensions and six marts as one release; report each table's row count.
+
+    By default they are made from the stored fact, staged customers and raw products. ``read_star_schema`` returns the last complete
+    release at any time, also while the next one is being written or after a stop.
+    """
+    fact = wh.read("fact_customer_orders") if fact is None else fact
+    customers = wh.read("stg_customers") if customers is None else customers
     built = {
         "dim_customers": dimensions.dim_customers(customers),
-        "dim_products": dimensions.dim_products(wh.read(_raw_name("products"))),
+        "dim_products": dimensions.dim_products(wh.read(_raw_name("products")) if products is None else products),
         "dim_date": dimensions.dim_date_for(fact),
         "retention_by_month": retention.retention_by_month(fact),
         "churn_by_order_number": retention.churn_by_order_number(fact),
@@ -100,13 +107,18 @@ def publish_star_schema(wh: Warehouse) -> DataFrame:
         "rfm_segments": rfm.rfm_segments(fact),
         "ltv_by_order_bucket": value.ltv_by_order_bucket(fact),
     }
-    counts = []
-    for name, df in built.items():
-        stored = wh.write(df, name)
-        counts.append((name, stored.count()))
-    breakdown = wh.write(rfm.channel_rfm_breakdown(wh.read("rfm_segments"), customers), "channel_rfm_breakdown")
+    release = wh.new_release(STAR_SCHEMA)
+    counts = [(name, release.write(df, name).count()) for name, df in built.items()]
+    breakdown = release.write(rfm.channel_rfm_breakdown(release.read("rfm_segments"), customers), "channel_rfm_breakdown")
     counts.append(("channel_rfm_breakdown", breakdown.count()))
-    return spark.createDataFrame(counts, "table_name string, row_count bigint")
+    wh.publish(STAR_SCHEMA, release)
+    return wh.spark.createDataFrame(counts, "table_name string, row_count bigint")
+
+
+def read_star_schema(wh: Warehouse) -> dict[str, DataFrame]:
+    """The nine tables of the last release."""
+    release = wh.released(STAR_SCHEMA)
+    return {name: release.read(name) for name in STAR_TABLES}
 
 
 def input_key(spark: SparkSession, data_dir: str) -> str:

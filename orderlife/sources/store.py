@@ -14,6 +14,8 @@ names in ``spark.checkpoint.dir`` (read from the session), or wherever
 from __future__ import annotations
 
 import hashlib
+import time
+import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -71,6 +73,35 @@ class Warehouse:
     def read(self, name: str) -> DataFrame:
         return self.spark.read.parquet(self.path(name))
 
+    def write_bucketed(self, df: DataFrame, name: str, keys: list[str]) -> DataFrame:
+        """Store ``df`` as table ``name`` in files dealt by ``keys``, so that joins, groups and windows on all of them need no shuffle.
+
+        The session's catalog knows the files' layout; read by its path, the table is an ordinary one.
+        """
+        buckets = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        table = f"orderlife_{name}_{hashlib.sha1(self.path(name).encode()).hexdigest()[:12]}"
+        dealt = df.repartition(buckets, *keys).write.mode("overwrite").bucketBy(buckets, *keys).sortBy(*keys)
+        dealt.option("path", self.path(name)).saveAsTable(table)
+        return self.spark.table(table)
+
+    def new_release(self, group: str) -> Warehouse:
+        """An empty folder for the next release of a group of tables; readers don't see it before ``publish``."""
+        return Warehouse(self.spark, self.path(f"{group}/{uuid.uuid4().hex}"))
+
+    def publish(self, group: str, release: Warehouse) -> None:
+        """Make ``release`` the one that readers of ``group`` get, all its tables at once.
+
+        One row is added to a small table, which happens entirely or not at all. Earlier releases stay for those who read them.
+        """
+        row = (time.time_ns(), release.root.rsplit("/", 1)[1])
+        pointer = self.spark.createDataFrame([row], "published long, folder string").coalesce(1)
+        pointer.write.mode("append").parquet(self.path(f"{group}/_published"))
+
+    def released(self, group: str) -> Warehouse:
+        """The last published release of a group of tables."""
+        last = self.read(f"{group}/_published").orderBy("published", ascending=False).first()
+        return Warehouse(self.spark, self.path(f"{group}/{last['folder']}"))
+
     def exists(self, name: str) -> bool:
         try:
             self.spark.read.parquet(self.path(name)).schema

@@ -158,6 +158,11 @@ def refresh_fact(
     _run(new_rows.writeStream.outputMode("append").option("checkpointLocation", checkpoint).foreachBatch(publish))
 
 
+def read_arrived_orders(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The distinct raw orders that ``refresh_fact`` has taken in."""
+    return spark.read.parquet(f"{out_dir}/_orders").select(column_names("shop_orders"))
+
+
 def read_fact(spark: SparkSession, out_dir: str) -> DataFrame:
     """The current fact: the newest version of each customer's rows."""
     versions = spark.read.parquet(f"{out_dir}/fact")
