@@ -7,10 +7,8 @@ from orderlife.functions.expressions import (
     mean_whole,
     month_offset,
     pct,
-    quartile_tile,
     ratio,
     round_whole,
-    tile_first_rank,
     title_case,
 )
 
@@ -21,9 +19,7 @@ __all__ = [
     "mean_whole",
     "month_offset",
     "pct",
-    "quartile_tile",
     "ratio",
     "round_whole",
-    "tile_first_rank",
     "title_case",
 ]

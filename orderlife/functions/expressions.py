@@ -96,25 +96,3 @@ def month_offset(later: Column, earlier: Column) -> Column:
 def count_true(cond: Column) -> Column:
     """Number of rows where ``cond`` is true, 0 on an empty group."""
     return F.coalesce(F.count_if(cond), F.lit(0)).cast("bigint")
-
-
-def quartile_tile(rank: Column, total: Column, tiles: int = 4) -> Column:
-    """Tile of a 1-based position ``rank`` among ``total`` rows, as SQL ``NTILE(tiles)``.
-
-    With q = total div tiles and m = total mod tiles the first m tiles hold q+1
-    rows and the rest q rows.
-    """
-    q = floor_div(total, tiles).cast("long")
-    m = F.pmod(total, F.lit(tiles)).cast("long")
-    big = m * (q + 1)
-    return F.when(rank <= big, floor_div(rank - 1, q + 1) + 1).otherwise(
-        m + floor_div(rank - 1 - big, q) + 1
-    ).cast("int")
-
-
-def tile_first_rank(tile: int, total: Column, tiles: int = 4) -> Column:
-    """1-based position of the first row of ``tile`` among ``total`` rows (NTILE layout)."""
-    q = floor_div(total, tiles).cast("long")
-    m = F.pmod(total, F.lit(tiles)).cast("long")
-    before = F.least(F.lit(tile - 1), m) * (q + 1) + F.greatest(F.lit(tile - 1) - m, F.lit(0)) * q
-    return before + 1

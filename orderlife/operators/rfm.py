@@ -9,13 +9,12 @@ Two scorings are offered:
 * ``rfm_customer_scores`` scores each customer once, 4 being best on every
   score (tile 4 holds the most recent buyers).
 
-Both need exact ``NTILE(4)`` positions over a global order. They rank the
-customer-level table only (``global_positions``), never the order rows: in
-each of the three orders a customer's rows are contiguous and sorted by
-order_id, so its j-th order sits at ``start + j`` in all three. The distinct
-score combinations of a customer therefore change only where a tile boundary
-falls inside its block, which gives at most ten candidate rows per customer
-without expanding its orders.
+Both need exact ``NTILE(4)`` tiles of three global orders. No table is sorted
+for them: the rows at which a tile begins are searched by histograms over the
+customer-level table (``find_cuts``), and every customer is compared with them.
+A customer's orders are next to each other in all three orders, so its scores can
+only change inside its block where a tile begins there, which gives at most ten
+rows per customer without expanding its orders.
 """
 
 from __future__ import annotations
@@ -23,13 +22,16 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderlife.functions import mean_money, pct, quartile_tile, tile_first_rank
+from orderlife.functions import mean_money, pct
 from orderlife.operators.fact import customer_rows
-from orderlife.operators.ranking import global_positions
+from orderlife.operators.ranking import find_cuts, splits, tile_of
 from orderlife.sources.store import ensure_checkpoint_dir
 
 SEGMENTS: tuple[str, ...] = ("Champion", "Loyal", "At Risk", "Lost", "Potential")
 TILES = 4
+BEYOND_DAYS = 10_000_000
+BEYOND_CENTS = 10**18
+"""Further from 0 than any date's day number and any customer's revenue in cents."""
 
 
 def segment_label(r: Column | str, f: Column | str, m: Column | str) -> Column:
@@ -44,37 +46,35 @@ def segment_label(r: Column | str, f: Column | str, m: Column | str) -> Column:
     )
 
 
-def _customer_metrics(fact: DataFrame) -> DataFrame:
-    """One row per customer with its three metrics, checkpointed once so the three rankings share it."""
+SCORES = ("recency", "frequency", "monetary")
+
+
+def _customer_metrics(fact: DataFrame, newest_first: bool) -> DataFrame:
+    """One row per customer with its three metrics, checkpointed once so that all passes over it share it.
+
+    The columns of ``SCORES`` hold the metrics as whole numbers that ascend with the tile. A customer without a dated order comes first
+    by recency, one without revenue last by value.
+    """
     ensure_checkpoint_dir(fact.sparkSession)
     metrics = customer_rows(fact).select("customer_id", "last_order_date", "customer_total_orders", "customer_ltv")
-    return metrics.checkpoint(eager=True)
+    day = F.unix_date("last_order_date")
+    cents = (F.col("customer_ltv") * 100).cast("bigint")
+    return metrics.withColumns({
+        "recency": F.coalesce((-day if newest_first else day).cast("bigint"), F.lit(-BEYOND_DAYS)),
+        "frequency": F.col("customer_total_orders"),
+        "monetary": F.coalesce(cents, F.lit(BEYOND_CENTS)),
+    }).checkpoint(eager=True)
 
 
 def rfm_customer_scores(fact: DataFrame) -> DataFrame:
     """Per-customer RFM: one row per fact customer, scores 1-4 with 4 best, and the segment."""
-    metrics = _customer_metrics(fact)
-    orders = {
-        "recency": F.col("last_order_date").asc_nulls_first(),
-        "frequency": F.col("customer_total_orders").asc(),
-        "monetary": F.col("customer_ltv").asc_nulls_last(),
-    }
-    scored = metrics
-    for name, order in orders.items():
-        pos = global_positions(metrics, [order, F.col("customer_id").asc()])
-        scored = scored.join(
-            pos.select("customer_id", quartile_tile(F.col("_start") + 1, F.col("_total"), TILES).alias(name)),
-            "customer_id",
-        )
-    return scored.select(
-        "customer_id",
-        "recency",
-        "frequency",
-        "monetary",
-        segment_label("recency", "frequency", "monetary").alias("customer_segment"),
-        "last_order_date",
-        "customer_total_orders",
-        "customer_ltv",
+    metrics = _customer_metrics(fact, newest_first=False).withColumn("_one", F.lit(1))
+    cuts = find_cuts(metrics, list(SCORES), "customer_id", "_one", TILES)
+    return metrics.select(
+        "customer_id", *[tile_of(name, "customer_id", cuts[name]).alias(name) for name in SCORES],
+        "last_order_date", "customer_total_orders", "customer_ltv",
+    ).select(
+        "customer_id", *SCORES, segment_label(*SCORES).alias("customer_segment"), "last_order_date", "customer_total_orders", "customer_ltv"
     )
 
 
@@ -85,33 +85,12 @@ def rfm_segments(fact: DataFrame) -> DataFrame:
     most recent buyers; frequency and monetary sort ascending. Ties go by
     customer_id, then order_id.
     """
-    metrics = _customer_metrics(fact)
-    weight = F.col("customer_total_orders")
-    orders = {
-        "recency": F.col("last_order_date").desc_nulls_first(),
-        "frequency": F.col("customer_total_orders").asc(),
-        "monetary": F.col("customer_ltv").asc_nulls_last(),
-    }
-    starts = metrics.select("customer_id", "customer_total_orders")
-    for name, order in orders.items():
-        pos = global_positions(metrics, [order, F.col("customer_id").asc()], weight=weight)
-        starts = starts.join(pos.select("customer_id", F.col("_start").alias(name), "_total"), "customer_id")
-        starts = starts.withColumnRenamed("_total", f"_total_{name}")
-    n = F.col("_total_recency")
-    count = F.col("customer_total_orders")
-    # Offsets j inside the customer's block where some score may change.
-    candidates = [F.lit(0)]
-    for name in orders:
-        for tile in range(2, TILES + 1):
-            j = tile_first_rank(tile, n, TILES) - 1 - F.col(name)
-            candidates.append(F.when((j > 0) & (j < count), j))
-    offsets = F.array_distinct(F.filter(F.array(*candidates), lambda x: x.isNotNull()))
-    exploded = starts.withColumn("_j", F.explode(offsets))
-    scored = exploded.select(
-        "customer_id",
-        *[quartile_tile(F.col(name) + F.col("_j") + 1, n, TILES).alias(name) for name in orders],
-    ).distinct()
-    return scored.withColumn("customer_segment", segment_label("recency", "frequency", "monetary"))
+    metrics = _customer_metrics(fact, newest_first=True)
+    cuts = find_cuts(metrics, list(SCORES), "customer_id", "customer_total_orders", TILES)
+    blocks = metrics.withColumn("_position", F.explode(splits(cuts, "customer_id")))
+    scored = blocks.select("customer_id", *[tile_of(name, "customer_id", cuts[name], F.col("_position")).alias(name) for name in SCORES])
+    # Only a customer with a tile's beginning inside its block has several rows, and two of them can have equal scores.
+    return scored.distinct().withColumn("customer_segment", segment_label(*SCORES))
 
 
 def rfm_segment_counts(rfm: DataFrame) -> DataFrame:

@@ -12,9 +12,9 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from orderlife.functions import pct, quartile_tile, title_case
+from orderlife.functions import pct, title_case
 from orderlife.operators import cleaning, fact as fact_ops, retention, rfm, value
-from orderlife.operators.ranking import global_positions
+from orderlife.operators.ranking import find_cuts, tile_of
 from orderlife.sources.raw import conform
 
 D = Decimal
@@ -117,17 +117,15 @@ def test_percentages_round_half_up(spark):
 
 
 @pytest.mark.parametrize("n", [1, 2, 3, 4, 5, 7, 13, 101])
-@pytest.mark.parametrize("parts", [1, 3, 8])
-def test_distributed_tiles_equal_ntile(spark, n, parts):
+@pytest.mark.parametrize("bins", [2, 3, 8])
+def test_distributed_tiles_equal_ntile(spark, n, bins):
     df = spark.range(n).select(
         F.col("id").alias("k"),
-        F.when(F.col("id") % 5 == 0, F.lit(None)).otherwise(F.col("id") % 3).alias("v"),
-    )
-    order = [F.col("v").asc_nulls_first(), F.col("k").asc()]
-    expected = df.select("k", F.ntile(4).over(Window.orderBy(*order)).alias("t"))
-    got = global_positions(df, order, partitions=parts).select(
-        "k", quartile_tile(F.col("_start") + 1, F.col("_total")).alias("t")
+        F.when(F.col("id") % 5 == 0, F.lit(-1)).otherwise(F.col("id") % 3).alias("v"),
+        F.lit(1).alias("w"),
     )
+    expected = df.select("k", F.ntile(4).over(Window.orderBy("v", "k")).alias("t"))
+    got = df.select("k", tile_of("v", "k", find_cuts(df, ["v"], "k", "w", 4, bins)["v"]).alias("t"))
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, expected.collect()))
 
 
