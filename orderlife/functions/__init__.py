@@ -1,4 +1,4 @@
-"""Reusable Column expressions: title case, exact percentages and means, tiles."""
+"""Reusable Column expressions: title case, exact percentages and means."""
 
 from orderlife.functions.expressions import (
     count_true,

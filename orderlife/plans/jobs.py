@@ -15,7 +15,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlife.operators import aftersales, churn_risk, cleaning, dimensions, fact as fact_ops, journeys, quality, retention, rfm, value
+from orderlife.operators import aftersales, churn_risk, cleaning, customer_months, dimensions, fact as fact_ops, journeys, quality, retention, rfm, value
 from orderlife.plans import pipeline
 from orderlife.streaming import orders as streams
 from orderlife.sources.raw import RawTables, table_path
@@ -358,6 +358,21 @@ def publish_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     return pipeline.publish_star_schema(wh, pipeline.store_fact(wh, raw), customers, raw.products)
 
 
+def update_cohort_retention(spark: SparkSession, data_dir: str, wh: Warehouse | None = None) -> DataFrame:
+    """Add the orders of ``data_dir`` to the stored months in which customers bought; return cohort retention over all orders added so far.
+
+    ``wh`` holds the stored months, by default the warehouse of ``data_dir``. Past orders are not read, and adding orders again changes nothing.
+    """
+    raw, wh = raw_tables(spark, data_dir), wh or Warehouse.for_input(spark, data_dir)
+    bought = customer_months.customer_months(raw.orders, raw.customers, raw.items, raw.products)
+    if wh.exists("customer_months/_published"):
+        bought = customer_months.merge_months(wh.released("customer_months").read("months"), bought)
+    release = wh.new_release("customer_months")
+    stored = release.write(bought, "months")
+    wh.publish("customer_months", release)
+    return customer_months.cohort_retention_of_months(stored)
+
+
 def lifecycle_full_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the stored batch from raw files to the star schema, resuming after a stop; return the stored fact."""
     return pipeline.lifecycle_full_refresh(spark, data_dir, Warehouse.for_input(spark, data_dir))
