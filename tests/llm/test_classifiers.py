@@ -75,6 +75,48 @@ def test_targets_and_reports_after_harm_count(docs_of):
     assert scores[5] == scores[0]
 
 
+THREATENING = {
+    "The vaccine can kill the virus. Bleach will kill germs too.": False,
+    "The storm may destroy crops. Floods can destroy roads.": False,
+    "Does it hurt? Tell me where you hurt.": False,
+    "I won't hurt you": False,
+    "I don’t want to hurt you": False,
+    "You will beat the eggs, and I will kill time.": False,
+    "I am going to shoot you": True,
+    "We'll strangle you!": True,
+    "Ich werde dich umbringen": True,
+    "Je vais te tuer": True,
+    "Voy a matarte": True,
+}
+
+
+def test_a_threat_is_a_pattern_not_a_verb(docs_of):
+    docs = docs_of(list(THREATENING))
+    scores = [r[1] for r in docs.select("doc_id", toxicity.score(docs, toxicity.Lexicon({}, {}))).orderBy("doc_id").collect()]
+    assert {text: score >= 0.5 for text, score in zip(THREATENING, scores)} == THREATENING
+
+
+def test_insults_after_elisions_and_at_clause_limits():
+    lexicon = toxicity.Lexicon({"imbécile": 1.0, "oaf": 1.0}, {})
+    spots = toxicity.spotter(lexicon)
+
+    def weight(text):
+        return sum(w for _, _, w in toxicity.matched_clauses(text, lexicon, spots))
+
+    assert weight("espèce d'imbécile") == weight("espèce d’imbécile") == weight("un imbécile") == 1.0
+    assert toxicity.matched_clauses("He is killing you", lexicon, spots)
+    # Without punctuation a clause ends somewhere; wherever that is, no insult is lost.
+    for gap in range(toxicity.LONGEST_CLAUSE - 8, toxicity.LONGEST_CLAUSE + 4):
+        assert weight(f"oaf {'x' * (gap - 5)} oaf oaf") == 3.0
+
+
+def test_short_insults_are_learned(spark, docs_of):
+    before = ["a" * (i + 1) for i in range(60)]
+    docs = docs_of([f"{word} oaf there" if i % 4 == 0 else f"{word} there" for i, word in enumerate(before)])
+    labels = spark.createDataFrame([(i, int(i % 4 == 0)) for i in range(60)], "doc_id long, toxic int")
+    assert "oaf" in toxicity.learn_lexicon(docs, labels).words
+
+
 def test_toxicity_of_held_out_texts(spark, docs_of):
     rng = random.Random(6)
     words = [f"{a}{b}" for a in ("stone", "river", "cloud", "green", "table") for b in "abcdefgh"]
