@@ -46,14 +46,14 @@ def tile_starts(total: int, tiles: int) -> list[int]:
 def find_cuts(rows: DataFrame, orders: list[str], row_id: str, weight: str, tiles: int, bins: int = BINS) -> dict[str, list[Cut]]:
     """Cuts of each of ``orders``: ascending by that column, then by ``row_id``, which is unique.
 
-    All columns hold whole numbers without nulls, and ``weight`` is at least 1. ``rows`` is read once for each halving of about twelve
+    All columns hold whole numbers, and ``weight`` is at least 1. Rows with a null in an order's column are not part of that order. ``rows`` is read once for each halving of about twelve
     bits, so it should be stored.
     """
     columns = [*orders, row_id]
-    bounds = rows.agg(F.sum(weight).alias("total"), *[f(c).alias(f"{name}_{c}") for c in columns for name, f in (("low", F.min), ("high", F.max))]).first()
-    starts = tile_starts(bounds["total"] or 0, tiles)
+    ends = [f(c).alias(f"{name}_{c}") for c in columns for name, f in (("low", F.min), ("high", F.max))]
+    bounds = rows.agg(*ends, *[F.sum(F.when(F.col(c).isNotNull(), F.col(weight))).alias(f"total_{c}") for c in orders]).first()
     found: dict[str, list[Cut]] = {order: [] for order in orders}
-    searches = [_Search(order, None, bounds[f"low_{order}"], bounds[f"high_{order}"], start) for order in orders for start in starts]
+    searches = [_Search(order, None, bounds[f"low_{order}"], bounds[f"high_{order}"], start) for order in orders for start in tile_starts(bounds[f"total_{order}"] or 0, tiles)]
     while searches:
         ranges = sorted({search._replace(rank=0) for search in searches}, key=str)
         entries = []

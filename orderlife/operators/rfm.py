@@ -78,6 +78,43 @@ def rfm_customer_scores(fact: DataFrame) -> DataFrame:
     )
 
 
+def segment_migration(fact: DataFrame) -> DataFrame:
+    """Customers by their segment at the end of each quarter and at the end of the one before (null if not yet scored then).
+
+    Each customer's history up to every quarter end comes from one pass over the fact, and the tiles of all quarters are searched together.
+    """
+    ensure_checkpoint_dir(fact.sparkSession)
+    dated = fact.where("order_date IS NOT NULL").select("customer_id", "order_date", "net_revenue")
+    quarter = F.year("order_date") * 4 + F.quarter("order_date") - 1
+    per_quarter = dated.groupBy("customer_id", quarter.alias("q")).agg(
+        F.max("order_date").alias("last"), F.count("*").alias("n"), F.sum("net_revenue").alias("net")
+    ).checkpoint()
+    first, last = per_quarter.agg(F.min("q"), F.max("q")).first()
+    quarters = [] if first is None else range(first, last + 1)
+    columns, orders = [], []
+    for q in quarters:
+        past = F.col("q") <= q
+        cents = (F.sum(F.when(past, F.col("net"))) * 100).cast("bigint")
+        columns += [
+            F.unix_date(F.max(F.when(past, F.col("last")))).cast("bigint").alias(f"recency_{q}"),
+            F.sum(F.when(past, F.col("n"))).alias(f"frequency_{q}"),
+            F.when(F.count_if(past) > 0, F.coalesce(cents, F.lit(BEYOND_CENTS))).alias(f"monetary_{q}"),
+        ]
+        orders += [f"{name}_{q}" for name in SCORES]
+    history = per_quarter.groupBy("customer_id").agg(F.lit(1).alias("_one"), *columns).checkpoint()
+    cuts = find_cuts(history, orders, "customer_id", "_one", TILES) if orders else {}
+    moves, before = [], F.lit(None).cast("string")
+    for q in quarters:
+        scores = [tile_of(f"{name}_{q}", "customer_id", cuts[f"{name}_{q}"]) for name in SCORES]
+        segment = F.when(F.col(f"frequency_{q}").isNotNull(), segment_label(*scores))
+        end = F.last_day(F.make_date(F.lit(q // 4), F.lit(q % 4 * 3 + 3), F.lit(1)))
+        moves.append(F.struct(end.alias("quarter_end"), before.alias("from_segment"), segment.alias("to_segment")))
+        before = segment
+    none = F.struct(F.lit(None).cast("date").alias("quarter_end"), before.alias("from_segment"), before.alias("to_segment"))
+    moved = history.select(F.inline(F.array(*(moves or [none])))).where("to_segment IS NOT NULL")
+    return moved.groupBy("quarter_end", "from_segment", "to_segment").agg(F.count("*").alias("customers"))
+
+
 def rfm_segments(fact: DataFrame) -> DataFrame:
     """Order-weighted RFM as in the dashboard mart: distinct (customer, scores) rows with a segment.
 

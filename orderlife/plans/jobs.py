@@ -15,7 +15,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlife.operators import aftersales, churn_risk, cleaning, customer_months, dimensions, fact as fact_ops, journeys, quality, retention, rfm, value
+from orderlife.operators import aftersales, campaigns, churn_risk, cleaning, customer_months, dimensions, fact as fact_ops, journeys, quality, retention, rfm, value
 from orderlife.plans import pipeline
 from orderlife.streaming import orders as streams
 from orderlife.sources.raw import RawTables, table_path
@@ -205,6 +205,8 @@ kpi_summary = _on_fact(value.kpi_summary)
 reengagement_audience = _on_fact(value.reengagement_audience)
 rfm_segments = _on_fact(rfm.rfm_segments)
 rfm_customer_scores = _on_fact(rfm.rfm_customer_scores)
+segment_migration = _on_fact(rfm.segment_migration)
+channel_reallocation_value = _on_fact(campaigns.channel_reallocation_value)
 second_order_curve = _on_fact(journeys.second_order_curve)
 cohort_ltv_curve = _on_fact(journeys.cohort_ltv_curve)
 
@@ -263,6 +265,11 @@ def segment_audience(spark: SparkSession, data_dir: str) -> DataFrame:
     return value.segment_audience(scores, staged_customers(spark, data_dir))
 
 
+def campaign_test_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each campaign customer's test group: a tenth of every campaign and channel is held back as control."""
+    return campaigns.campaign_test_groups(segment_audience(spark, data_dir))
+
+
 def revenue_opportunity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated revenue from converting campaign audiences into returning customers."""
     scores = rfm.rfm_customer_scores(lifecycle_fact(spark, data_dir))
