@@ -49,6 +49,8 @@ class Items(NamedTuple):
     """Words of each item."""
     totals: np.ndarray
     """Weight of all shingles of each item."""
+    rarest: float
+    """Weight of a shingle that a single item holds."""
 
 
 def window_prints(words: np.ndarray, length: int) -> np.ndarray:
@@ -58,8 +60,11 @@ def window_prints(words: np.ndarray, length: int) -> np.ndarray:
     return np.packbits(2 * (sums[length:] - sums[:-length]) > length, axis=1, bitorder="little").view("<u8").ravel()
 
 
-def prepare(ids: list, texts: list[str | None]) -> Items:
-    """Index benchmark items; those shorter than a shingle hold none and are never found."""
+def prepare(ids: list, texts: list[str | None], holding: dict[int, int], n_items: int) -> Items:
+    """Index a block of benchmark items; those shorter than a shingle hold none and are never found.
+
+    ``holding`` tells how many of all ``n_items`` items hold each shingle, so that a shingle weighs the same in every block.
+    """
     shingles, by_length, lengths = [], defaultdict(list), []
     for at, text in enumerate(texts):
         words = hash_words([text])
@@ -68,13 +73,13 @@ def prepare(ids: list, texts: list[str | None]) -> Items:
         if shingles[-1]:
             by_length[len(words.hashes)].append((int(window_prints(words.hashes, len(words.hashes))[0]), at))
     holders = Counter(s for item in shingles for s in item)
-    weights = {s: float(np.log1p(len(ids) / n)) for s, n in holders.items()}
+    weights = {s: float(np.log1p(n_items / holding[s])) for s in holders}
     prints = {n: (np.array([p for p, _ in found], np.uint64), np.array([a for _, a in found])) for n, found in by_length.items()}
     known = np.array(sorted(holders), np.uint64)
     starts = np.cumsum([0, *(holders[s] for s in known.tolist())])
     pairs = sorted((s, at) for at, item in enumerate(shingles) for s in item)
     totals = np.array([sum(n * weights[s] for s, n in item.items()) for item in shingles])
-    return Items(ids, shingles, prints, weights, known, starts, np.array([at for _, at in pairs], np.int64), np.array(lengths), totals)
+    return Items(ids, shingles, prints, weights, known, starts, np.array([at for _, at in pairs], np.int64), np.array(lengths), totals, float(np.log1p(n_items)))
 
 
 class BlockIndex(NamedTuple):
@@ -105,10 +110,10 @@ def candidates(prints: np.ndarray, items: np.ndarray, index: BlockIndex) -> Iter
     yield from set(zip(window[near].tolist(), item[near].tolist()))
 
 
-def similarity(a: Counter, b: Counter, weights: dict[int, float], rarest: float) -> float:
-    """Weighted Jaccard similarity of two bags of shingles; one in no item weighs as much as the rarest."""
-    shared = sum(min(n, b[s]) * weights.get(s, rarest) for s, n in a.items() if s in b)
-    total = sum(max(a[s], b[s]) * weights.get(s, rarest) for s in a.keys() | b.keys())
+def similarity(found: Counter, item: Counter, weights: dict[int, float], rarest: float) -> float:
+    """Weighted Jaccard similarity of a text's shingles and an item's; those that the item lacks weigh as much as the rarest."""
+    shared = sum(min(n, found[s]) * weights[s] for s, n in item.items())
+    total = sum(max(n, found[s]) * weights[s] for s, n in item.items()) + sum(n for s, n in found.items() if s not in item) * rarest
     return shared / total if total else 0.0
 
 
@@ -126,7 +131,6 @@ def search(words: np.ndarray, shingles: np.ndarray, items: Items, indexes: dict[
     place = np.searchsorted(items.known, shingles)
     hits = np.flatnonzero(items.known[np.minimum(place, len(items.known) - 1)] == shingles)
     best: dict[int, tuple[float, int, int]] = {}
-    rarest = float(np.log1p(len(items.ids)))
     for length, (prints, members) in items.prints.items():
         if len(words) < length or not len(hits):
             continue
@@ -142,13 +146,15 @@ def search(words: np.ndarray, shingles: np.ndarray, items: Items, indexes: dict[
                 for window, item in candidates(window_prints(words[begin:end], length), prints, indexes[length]):
                     first, member = int(begin) + window, int(members[item])
                     bag = Counter(shingles[first : first + length - SHINGLE_WORDS + 1].tolist())
-                    alike = similarity(bag, items.shingles[member], items.weights, rarest)
-                    if alike >= SIMILARITY and alike > best.get(member, (0.0,))[0]:
+                    alike = similarity(bag, items.shingles[member], items.weights, items.rarest)
+                    earlier = best.get(member, (0.0, 0))
+                    # Of equally similar places the first counts.
+                    if alike >= SIMILARITY and (alike, -first) > (earlier[0], -earlier[1]):
                         best[member] = (alike, first, length)
     if len(hits) and len(words) < items.lengths.max():
         bag = Counter(shingles.tolist())
         for member in longer_items(len(words), place[hits], items):
-            alike = similarity(bag, items.shingles[member], items.weights, rarest)
+            alike = similarity(bag, items.shingles[member], items.weights, items.rarest)
             if alike >= SIMILARITY:
                 best[member] = (alike, 0, len(words))
     return best
@@ -166,17 +172,32 @@ def find_passages(
     names = f"doc_id {docs.schema[doc_id].dataType.simpleString()}, item_id {benchmark.schema[item_id].dataType.simpleString()}"
     schema = f"{names}, similarity double, first_word long, n_words int"
     wanted = benchmark.select(benchmark[item_id].alias("i"), F.lower(text_of(benchmark, item_text)).alias("t")).dropna(subset=["t"])
-    passes = max(1, -(-wanted.count() // ITEM_BLOCK))
+    n_items = wanted.count()
+    passes = max(1, -(-n_items // ITEM_BLOCK))
+    wanted = wanted.withColumn("part", F.pmod(F.xxhash64("t"), F.lit(passes)).cast("int"))
+    holding = wanted.select("part", "t").mapInPandas(_item_shingles, "part int, shingle long").groupBy("shingle").agg(
+        F.count("*").alias("n"), F.collect_set("part").alias("parts")
+    )
     texts = docs.select(docs[doc_id].alias("doc_id"), F.lower(text_of(docs, text)).alias("text")).where("text IS NOT NULL")
     found = None
     for part in range(passes):
-        rows = wanted.where(F.pmod(F.xxhash64("t"), F.lit(passes)) == part).collect()
-        items = prepare([r["i"] for r in rows], [r["t"] for r in rows])
+        rows = wanted.where(F.col("part") == part).collect()
+        counts = holding.where(F.array_contains("parts", part)).select("shingle", "n").toPandas()
+        held = dict(zip(counts["shingle"].to_numpy(np.int64).view(np.uint64).tolist(), counts["n"].tolist()))
+        items = prepare([r["i"] for r in rows], [r["t"] for r in rows], held, n_items)
         matches = texts.mapInPandas(_matcher(items), schema)
         found = matches if found is None else found.union(matches)
     return found
 
 
+def _item_shingles(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Each distinct shingle of every item, with the block that the item is in."""
+    for batch in batches:
+        for part, text in zip(batch["part"], batch["t"]):
+            own = np.unique(windows(hash_words([text]), SHINGLE_WORDS)[0])
+            yield pd.DataFrame({"part": np.int32(part), "shingle": own.view(np.int64)})
+
+
 def _matcher(items: Items):
     def match(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         indexes = {length: block_index(prints) for length, (prints, _) in items.prints.items()}

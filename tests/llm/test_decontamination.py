@@ -5,6 +5,7 @@ import random
 import numpy as np
 
 from made_documents import docs_of
+from orderlife.llm import decontamination
 from orderlife.llm.decontamination import RADIUS, block_index, candidates, drop_contaminated, find_passages
 
 
@@ -34,6 +35,23 @@ def test_planted_passages_are_found(spark, docs_of):
     assert find_passages(docs, benchmark.limit(0)).count() == 0
 
 
+def test_matches_do_not_depend_on_the_number_of_blocks(spark, docs_of, monkeypatch):
+    rng = random.Random(6)
+    common = [f"shared{i}" for i in range(8)]
+    items = [[f"w{rng.randrange(900)}" for _ in range(22)] + (common if i % 2 else []) for i in range(40)]
+    texts = []
+    for item in items * 3:
+        edited = list(item)
+        for _ in range(rng.randrange(3)):
+            edited[rng.choice([0, 1, len(item) - 1])] = "other"
+        texts.append(" ".join(["before", *edited, "after"]))
+    docs, benchmark = docs_of(texts), spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate(items)], "item_id long, text string")
+    whole = set(find_passages(docs, benchmark).collect())
+    monkeypatch.setattr(decontamination, "ITEM_BLOCK", 9)
+    assert set(find_passages(docs, benchmark).collect()) == whole
+    assert 50 < len(whole) < len(texts), "some edits leave too little of an item, others do not"
+
+
 def test_texts_shorter_than_an_item_are_compared_whole(spark, docs_of):
     items = [[f"{name}{i}" for i in range(40)] for name in "ab"]
     docs = docs_of([" ".join(w) for w in (items[0][:-1], items[0][1:], items[1][:34], items[1][:20], items[1][:4])])
