@@ -91,7 +91,7 @@ def pack_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_by_language_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score how much more every document reads like the English documents than like the whole corpus."""
     docs = _table(spark, data_dir, "documents")
-    return language_model.score(docs, language_model.train(docs, docs["lang"] == "en"))
+    return language_model.score(docs, docs["lang"] == "en")
 
 
 def shard_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,7 +16,7 @@ def scored_by(module, learn):
 OPERATORS = {
     "quality classifier": (scored_by(quality_classifier, quality_classifier.train), 8),
     "toxicity": (scored_by(toxicity, toxicity.learn_lexicon), 8),
-    "language model": (lambda docs, *_: language_model.score(docs, language_model.train(docs, docs["lang"] == "en")), 8),
+    "language model": (lambda docs, *_: language_model.score(docs, docs["lang"] == "en"), 8),
     "near duplicates": (lambda docs, *_: near_duplicates.near_duplicate_groups(docs), 8),
     "deduplication": (lambda docs, *_: near_duplicates.keep_one_per_group(docs), 6),
     "packing": (lambda docs, *_: packing.pack(docs, capacity=100_000), 7),
