@@ -1,15 +1,17 @@
 """Near-duplicate documents by SimHash, with candidates found through a Golay code.
 
 A document's fingerprint has 64 bits; two documents are linked if their fingerprints differ in at most
-three. The fingerprint is cut into three segments of 22, 21 and 21 bits. Three differing bits leave at
-least two segments with at most one difference each, so it is enough to find pairs that are that close in
-one of the three pairs of segments.
+three. The fingerprint is cut into three segments of 22, 21 and 21 bits. Three differing bits can lie in three ways:
 
-The binary Golay code makes "at most one difference" an equality. Every 23-bit word lies within three
-bits of exactly one of 4,096 codewords. The codewords of a segment and of its 23 one-bit neighbours are
-six at most, and include the codeword of any segment one bit away. For a pair of segments, one side of the
-join takes the plain codeword of the first and all near codewords of the second, the other side the
-reverse. That is about five keys a side instead of about thirty on one.
+- all in one segment: the other two are equal, and are the key;
+- in two segments, one of which has a single one: the key is the equal segment and that one's codeword;
+- one in each segment: the key is the codewords of all three.
+
+The binary Golay code makes "one difference" an equality. Every 23-bit word lies within three bits of exactly one of
+4,096 codewords. The codewords of a segment's one-bit neighbours are six at most, and include the codeword of any
+segment one bit away. So one side of the join takes the plain codeword and the other all near ones. One difference also changes
+whether the number of set bits is odd, which the key holds too. Keys have 34 bits or more, so that
+unrelated fingerprints hardly ever meet.
 
 Documents with equal fingerprints are joined before the search, so copies never meet in it.
 """
@@ -17,7 +19,7 @@ Documents with equal fingerprints are joined before the search, so copies never
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import combinations
+from itertools import combinations, permutations
 
 import numpy as np
 import pandas as pd
@@ -98,15 +100,30 @@ def near_indices(words: np.ndarray) -> np.ndarray:
     return -np.sort(-found, axis=1)[:, :6]
 
 
-def search_keys(fingerprints: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, int]]:
-    """Yield (row, key, side) arrays; rows whose segments are close enough share a key on opposite sides."""
+def _joined(*columns: np.ndarray) -> np.ndarray:
+    """Every combination of one codeword index from each column group, as one number; -1 if any is missing."""
+    keys = columns[0]
+    for near in columns[1:]:
+        both = (keys[:, :, None] << 12) + near[:, None, :]
+        keys = np.where((keys[:, :, None] < 0) | (near[:, None, :] < 0), -1, both).reshape(len(keys), -1)
+    return keys
+
+
+def search_keys(fingerprints: np.ndarray, side: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Yield (row, key) arrays for side 0 or 1; fingerprints within three bits share a key on opposite sides."""
     bits = fingerprints.astype(np.int64).view(np.uint64)
     parts = [((bits >> np.uint64(at)) & np.uint64((1 << size) - 1)).astype(np.int64) for at, size in SEGMENTS]
-    exact, near = [codeword_indices(p) for p in parts], [near_indices(p) for p in parts]
-    for pair, (i, j) in enumerate(combinations(range(3), 2)):
-        for side, keys in enumerate(((exact[i][:, None] << 12) + near[j], (near[i] << 12) + exact[j][:, None])):
-            row, column = np.nonzero((near[j] if side == 0 else near[i]) >= 0)
-            yield row, (pair << 24) + keys[row, column], side
+    exact, near = [codeword_indices(p)[:, None] for p in parts], [near_indices(p) for p in parts]
+    odd = [(np.bitwise_count(p).astype(np.int64) + side) % 2 for p in parts]
+    found = [(parts[i] << 22 | parts[j])[:, None] for i, j in combinations(range(3), 2)]
+    for i, j in permutations(range(3), 2):
+        codes = near[j] if side else exact[j]
+        found.append(np.where(codes < 0, -1, (parts[i] << 1 | odd[j])[:, None] << 12 | codes))
+    codes = _joined(exact[0], near[1], near[2]) if side else _joined(near[0], exact[1], exact[2])
+    found.append(np.where(codes < 0, -1, (odd[0] << 2 | odd[1] << 1 | odd[2])[:, None] << 36 | codes))
+    for way, keys in enumerate(found):
+        row, column = np.nonzero(keys >= 0)
+        yield row, (way << 44) + keys[row, column]
 
 
 def linked_fingerprints(fingerprints: DataFrame, max_bits: int = MAX_BITS) -> DataFrame:
@@ -114,17 +131,17 @@ def linked_fingerprints(fingerprints: DataFrame, max_bits: int = MAX_BITS) -> Da
     if not 0 <= max_bits <= MAX_BITS:
         raise ValueError(f"the three segments guarantee pairs of up to {MAX_BITS} differing bits, not {max_bits}")
 
-    def keys(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            values = batch["fingerprint"].to_numpy()
-            for row, key, side in search_keys(values):
-                yield pd.DataFrame({"key": key.astype("int32"), "side": np.int8(side), "fingerprint": values[row]})
+    def keyed(side: int, name: str) -> DataFrame:
+        def keys(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            for batch in batches:
+                values = batch["fingerprint"].to_numpy()
+                for row, key in search_keys(values, side):
+                    yield pd.DataFrame({"key": key, name: values[row]})
+
+        return fingerprints.select("fingerprint").mapInPandas(keys, f"key long, {name} long")
 
-    keyed = stored(fingerprints.select("fingerprint").mapInPandas(keys, "key int, side byte, fingerprint long"))
-    left = keyed.where("side = 0").select("key", F.col("fingerprint").alias("a"))
-    right = keyed.where("side = 1").select("key", F.col("fingerprint").alias("b"))
     close = (F.col("a") < F.col("b")) & (F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_bits)
-    return left.join(right, (left["key"] == right["key"]) & close).select("a", "b").distinct()
+    return keyed(0, "a").join(keyed(1, "b"), "key").where(close).select("a", "b").distinct()
 
 
 def near_duplicate_groups(
@@ -137,7 +154,7 @@ def near_duplicate_groups(
     ``component_id``. Further columns of ``docs`` are not read. An empty table gives an empty result.
     """
     marked = stored(docs.select(docs[doc_id].alias("doc_id"), fingerprint(text_of(docs, text), shingle_words).alias("fingerprint")))
-    distinct = marked.groupBy("fingerprint").agg(F.min("doc_id").alias("smallest"))
+    distinct = stored(marked.groupBy("fingerprint").agg(F.min("doc_id").alias("smallest")))
     roots = connected_components(linked_fingerprints(distinct, max_bits)).withColumnRenamed("node", "fingerprint")
     grouped = stored(distinct.join(roots, "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint")))
     smallest = grouped.groupBy("root").agg(F.min("smallest").alias("component_id"))

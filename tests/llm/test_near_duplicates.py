@@ -53,14 +53,23 @@ def test_every_pair_within_three_bits_shares_a_key():
     flips = [sum(1 << int(b) for b in rng.choice(64, rng.integers(0, 4), replace=False)) for _ in a]
     b = (a.view(np.uint64) ^ np.array(flips, np.uint64)).view(np.int64)
     keys = [[set() for _ in a] for _ in range(2)]
-    for which, prints in enumerate((a, b)):
-        for rows, found, side in search_keys(prints):
-            if side == which:
-                for row, key in zip(rows.tolist(), found.tolist()):
-                    keys[which][row].add(key)
+    for side, prints in enumerate((a, b)):
+        for rows, found in search_keys(prints, side):
+            for row, key in zip(rows.tolist(), found.tolist()):
+                keys[side][row].add(key)
     assert all(x & y for x, y in zip(*keys))
 
 
+def test_unrelated_fingerprints_hardly_ever_share_a_key():
+    prints = np.random.default_rng(2).integers(-(2**63), 2**63, 100_000)
+    one, other = (np.concatenate([key for _, key in search_keys(prints, side)]) for side in (0, 1))
+    values, counts = np.unique(one, return_counts=True)
+    place = np.minimum(np.searchsorted(values, other), len(values) - 1)
+    shared = counts[place][values[place] == other].sum()
+    # Each fingerprint shares its three keys of equal segments with itself.
+    assert shared - 3 * len(prints) < 2e-8 * len(prints) ** 2
+
+
 def test_long_chain_is_one_component(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(60)] + [(100, 101), (5, 5), (None, 3)], "a long, b long")
     roots = {r.node: r.root for r in connected_components(links).collect()}
