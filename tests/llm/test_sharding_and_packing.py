@@ -7,7 +7,7 @@ import pytest
 
 from made_documents import docs_of
 from orderlife.llm.packing import best_fit, pack
-from orderlife.llm.sharding import shard
+from orderlife.llm.sharding import grow_tree, shard
 
 
 @pytest.mark.parametrize("shards", [1, 5, 24])
@@ -32,6 +32,30 @@ def test_shards_reach_target_bytes(docs_of):
     assert {r.shard for r in rows} == {0, 1, 2, 3}
 
 
+def plain_shards(points, shards, ranges, first=0):
+    """Shard of each point (key, size, positions) by a k-d tree that sorts every node."""
+    if shards == 1 or not points:
+        return {key: first for key, _, _ in points}
+    widest = max((0, 1), key=lambda d: (max(p[2][d] for p in points) - min(p[2][d] for p in points)) / ranges[d])
+    points = sorted(points, key=lambda p: p[2][widest])
+    left = shards // 2
+    wanted, below, at = sum(p[1] for p in points) * left / shards, 0, 0
+    while below + points[at][1] < wanted:
+        below, at = below + points[at][1], at + 1
+    at += wanted - below > points[at][1] / 2
+    return plain_shards(points[:at], left, ranges, first) | plain_shards(points[at:], shards - left, ranges, first + left)
+
+
+@pytest.mark.parametrize("shards", [7, 600])
+def test_shards_equal_those_of_a_plain_tree(spark, shards):
+    rng = random.Random(shards)
+    points = [(i, rng.randrange(1, 90), (rng.random() * 1_000, rng.random() ** 3)) for i in range(3_000)]
+    ranges = [max(p[2][d] for p in points) - min(p[2][d] for p in points) for d in (0, 1)]
+    table = spark.createDataFrame([(k, s, list(at)) for k, s, at in points], "key long, size long, at array<double>").cache()
+    tree = grow_tree(table, 2, shards)
+    assert dict(table.select("key", tree.shard_of(table["at"])).collect()) == plain_shards(points, shards, ranges)
+
+
 def test_packing_keeps_every_word_and_every_rule(docs_of):
     rng = random.Random(1)
     texts = [" ".join(["w"] * rng.choice([0, 3, 40, 99, 100, 101, 350])) for _ in range(300)] + [None]
