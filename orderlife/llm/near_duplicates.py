@@ -141,7 +141,8 @@ def linked_fingerprints(fingerprints: DataFrame, max_bits: int = MAX_BITS) -> Da
         return fingerprints.select("fingerprint").mapInPandas(keys, f"key long, {name} long")
 
     close = (F.col("a") < F.col("b")) & (F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= max_bits)
-    return keyed(0, "a").join(keyed(1, "b"), "key").where(close).select("a", "b").distinct()
+    # Each fingerprint has dozens of keys, which Spark's size estimate leaves out: unless told otherwise it broadcasts them all.
+    return keyed(0, "a").join(keyed(1, "b").hint("merge"), "key").where(close).select("a", "b").distinct()
 
 
 def near_duplicate_groups(

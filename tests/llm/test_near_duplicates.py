@@ -8,7 +8,7 @@ import xxhash
 
 from made_documents import docs_of
 from orderlife.llm.components import connected_components
-from orderlife.llm.near_duplicates import keep_one_per_group, near_duplicate_groups, search_keys
+from orderlife.llm.near_duplicates import keep_one_per_group, linked_fingerprints, near_duplicate_groups, search_keys
 
 
 def plain_fingerprint(text):
@@ -70,6 +70,12 @@ def test_unrelated_fingerprints_hardly_ever_share_a_key():
     assert shared - 3 * len(prints) < 2e-8 * len(prints) ** 2
 
 
+def test_search_keys_are_never_broadcast(spark, capsys):
+    linked_fingerprints(spark.range(1_000).withColumnRenamed("id", "fingerprint")).explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_long_chain_is_one_component(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(60)] + [(100, 101), (5, 5), (None, 3)], "a long, b long")
     roots = {r.node: r.root for r in connected_components(links).collect()}
