@@ -18,7 +18,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from orderlife.operators.cleaning import COMPLETED, clean_orders, clean_tickets, is_completed, stage_customers
+from orderlife.operators.cleaning import clean_orders, clean_tickets, is_completed, stage_customers
 from orderlife.operators.fact import FACT_COLUMNS, completed_from_staged, dominant_category, fact_from_parts
 from orderlife.operators.quality import ticket_reason
 from orderlife.sources.raw import conform
@@ -86,25 +86,25 @@ def running_status_counts(stream: DataFrame, out_dir: str, checkpoint: str) -> N
 def running_daily_revenue(stream: DataFrame, out_dir: str, checkpoint: str) -> None:
     """Daily completed orders, buyers and revenue, updated whenever a (late) order arrives.
 
-    New distinct completed orders are appended per batch into day partitions;
-    then only the days a batch touched are recomputed from the stored orders
-    (partition pruning by day) and replaced in the daily table (dynamic
-    partition overwrite). A replayed batch rewrites the same folders.
+    Completed orders are appended per batch into day partitions; then only the days a batch touched are recomputed from the
+    stored orders (partition pruning by day) and replaced in the daily table (dynamic partition overwrite). Repeated rows
+    count once there, so the stream keeps no state. A replayed batch rewrites the same folders.
     """
     orders_dir = f"{out_dir}/_orders"
     daily_dir = f"{out_dir}/daily"
-    completed = (
-        clean_orders(stream.dropDuplicates())
-        .where((F.col("order_status") == F.lit(COMPLETED)) & F.col("order_date").isNotNull())
-        .select("order_id", "customer_id", "order_date", "net_revenue")
+    completed = stream.where(is_completed("order_status") & F.col("order_date").isNotNull()).select(
+        "order_id", "customer_id", "order_date", "net_revenue"
     )
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        batch.write.mode("overwrite").partitionBy("order_date").parquet(_batch_path(orders_dir, batch_id))
-        days = batch.select("order_date").distinct()
+        # Each task gets a range of days, or a part of a busy day. Otherwise every task would write a file for every day.
+        dealt = batch.repartitionByRange("order_date", "order_id")
+        dealt.write.mode("overwrite").partitionBy("order_date").parquet(_batch_path(orders_dir, batch_id))
         # A batch may hold no completed order, and so leave a folder without files to infer the columns from.
-        stored = spark.read.schema(DAY_ORDERS).parquet(orders_dir).join(days, "order_date", "left_semi")
+        orders = spark.read.schema(DAY_ORDERS).parquet(orders_dir)
+        days = orders.where(F.col("batch") == batch_id).select("order_date").distinct()
+        stored = orders.join(F.broadcast(days), "order_date", "left_semi")
         daily = stored.dropDuplicates(["order_id", "customer_id", "order_date", "net_revenue"]).groupBy("order_date").agg(
             F.count_distinct("order_id").alias("completed_orders"),
             F.count_distinct("customer_id").alias("buyers"),

@@ -102,6 +102,19 @@ def test_order_stream_with_restart(spark, duck):
     assert_same_rows(rows_of_spark(streams.read_fact(spark, f"{out}/fact")), _expected(duck, sql.FACT_CUSTOMER_ORDERS_SQL))
 
 
+def test_daily_revenue_stores_few_files(spark):
+    src, out = _scratch(), _scratch()
+    orders = spark.range(4_000).selectExpr(
+        "id AS order_id", "id % 7 AS customer_id", "date_add(DATE'2024-01-01', int(id % 50)) AS order_date", "'Completed' AS order_status",
+        "CAST(1 AS decimal(12,2)) AS net_revenue",
+    )
+    orders.repartition(8).write.mode("overwrite").parquet(src)
+    streams.running_daily_revenue(streams.read_stream(spark, f"{src}/*.parquet", "shop_orders"), out, f"{out}/checkpoint")
+    assert {tuple(r)[1:] for r in streams.read_daily_revenue(spark, out).collect()} == {(80, 7, 80)}
+    files = spark.read.parquet(f"{out}/_orders").inputFiles()
+    assert len(files) <= 50 + int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def test_ticket_stream_with_restart(spark, duck):
     src, out = _scratch(), _scratch()
     customers = spark.read.parquet(os.path.join(data_dir(SMALL), "customers.parquet"))
