@@ -151,13 +151,14 @@ def status_mapping_report(orders: DataFrame) -> DataFrame:
 def order_rule_reasons(known_customers: DataFrame, orders: DataFrame) -> DataFrame:
     """Raw orders with ``reasons``: the list of order rules each row breaks (empty if none).
 
-    ``known_customers`` holds the distinct valid customer_id values.
+    ``known_customers`` holds the distinct valid customer_id values. Both joins keep ids alone in memory and let the whole
+    orders pass by; a sort-merge join would sort them.
     """
-    key_counts = orders.groupBy("order_id").agg(F.count("*").alias("_key_rows"))
+    repeated = orders.groupBy("order_id").count().where("count > 1").select("order_id", F.lit(True).alias("_repeated"))
     known = known_customers.select("customer_id", F.lit(True).alias("_known"))
     amounts = [F.col(c) for c in ORDER_AMOUNTS]
     checks = [
-        ("duplicate_key", F.col("_key_rows") > 1),
+        ("duplicate_key", F.col("_repeated")),
         ("null_customer", F.col("customer_id").isNull()),
         ("unknown_customer", F.col("customer_id").isNotNull() & F.col("_known").isNull()),
         ("null_date", F.col("order_date").isNull()),
@@ -170,7 +171,7 @@ def order_rule_reasons(known_customers: DataFrame, orders: DataFrame) -> DataFra
             | F.coalesce(F.length("order_status") > ORDER_TEXT_LIMIT, F.lit(False)),
         ),
     ]
-    flagged = orders.join(key_counts, "order_id", "left").join(known, "customer_id", "left")
+    flagged = orders.join(repeated.hint("shuffle_hash"), "order_id", "left").join(known.hint("shuffle_hash"), "customer_id", "left")
     reasons = F.filter(
         F.array(*[F.when(F.coalesce(cond, F.lit(False)), F.lit(code)) for code, cond in checks]),
         lambda x: x.isNotNull(),

@@ -7,6 +7,7 @@ import io
 import re
 
 from conftest import data_dir
+from orderlife.operators.quality import order_rule_reasons
 from orderlife.plans import jobs
 
 FOLDER = "sf0.001"
@@ -58,3 +59,14 @@ def test_customer_windows_run_on_day_rows_not_order_rows(spark):
         if keys == ["customer_id"]:
             # A window keyed by customer alone runs over one row per buying day, not per order.
             assert "order_id" not in inputs
+
+
+def test_screening_orders_never_sorts_them(spark):
+    raw = jobs.raw_tables(spark, data_dir(FOLDER))
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = _plan(order_rule_reasons(raw.customers.select("customer_id").distinct(), raw.orders))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert "ShuffledHashJoin" in plan and "Sort" not in plan
