@@ -25,13 +25,9 @@ def _read(name: str, column: str, declared: str) -> tuple[str, Column]:
     text = F.col(column)
     if column in FLAGS.get(name, ()):
         return "boolean", parse_flag(text)
-    if declared == "string":
-        return "text", text
-    value = text.try_cast(spark_type(declared))
     if declared.startswith("decimal"):
-        # A cast would round away places that the column does not keep.
-        return "decimal", F.when(text.try_cast("decimal(38,12)") == value, value)
-    return {"date": "date"}.get(declared, "integer"), value
+        return "decimal", text.try_cast("decimal(38,12)")
+    return {"string": "text", "date": "date"}.get(declared, "integer"), text.try_cast(spark_type(declared))
 
 
 def read_export(export: DataFrame, name: str) -> DataFrame:
@@ -40,14 +36,25 @@ def read_export(export: DataFrame, name: str) -> DataFrame:
     Null is always readable, and so is a column that the export lacks: it is null.
     """
     found = export.select(*[(F.col(c) if c in export.columns else F.lit(None)).cast("string").alias(c) for c, _ in TABLE_COLUMNS[name]])
+    expected, read = {}, []
+    for column, declared in TABLE_COLUMNS[name]:
+        expected[column], value = _read(name, column, declared)
+        if expected[column] != "text":
+            read.append(value.alias(f"_{column}"))
+    # Made as a generated row, each text is parsed once. Spark would copy plain columns into every filter and value that uses them.
+    parsed = found.select("*", F.inline(F.array(F.struct(*read))))
     values, unreadable = [], []
     for column, declared in TABLE_COLUMNS[name]:
-        expected, value = _read(name, column, declared)
+        value = F.col(column if expected[column] == "text" else f"_{column}")
+        if expected[column] == "decimal":
+            # A cast would round away places that the column does not keep.
+            kept = value.try_cast(spark_type(declared))
+            value = F.when(kept == value, kept)
         values.append(value.alias(column))
-        if expected != "text":
-            problem = F.struct(F.lit(column).alias("column_name"), F.col(column).alias("raw_value"), F.lit(expected).alias("expected_type"))
+        if expected[column] != "text":
+            problem = F.struct(F.lit(column).alias("column_name"), F.col(column).alias("raw_value"), F.lit(expected[column]).alias("expected_type"))
             unreadable.append(F.when(F.col(column).isNotNull() & value.isNull(), problem))
-    return found.select("*", F.struct(*values).alias("_values"), F.array_compact(F.array(*unreadable)).alias("_unreadable"))
+    return parsed.select(*found.columns, F.struct(*values).alias("_values"), F.array_compact(F.array(*unreadable)).alias("_unreadable"))
 
 
 def import_exports(exports: dict[str, DataFrame], wh: Warehouse) -> DataFrame:

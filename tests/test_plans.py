@@ -9,6 +9,7 @@ import re
 from conftest import data_dir
 from orderlife.operators.quality import order_rule_reasons
 from orderlife.plans import jobs
+from orderlife.sources.imports import read_export
 
 FOLDER = "sf0.001"
 
@@ -70,3 +71,10 @@ def test_screening_orders_never_sorts_them(spark):
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
     assert "ShuffledHashJoin" in plan and "Sort" not in plan
+
+
+def test_an_import_parses_each_text_once(spark):
+    export = spark.range(1).selectExpr("string(id) AS customer_id", "string(date_add(DATE'2024-01-01', int(id))) AS signup_date")
+    read = read_export(export.repartition(1), "customers")
+    plan = _plan(read.where("size(_unreadable) = 0").select("_values.*"))
+    assert plan.count("as date)") == 1
