@@ -18,8 +18,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from orderlife.operators.cleaning import clean_orders, clean_tickets, is_completed, stage_customers
-from orderlife.operators.fact import FACT_COLUMNS, completed_from_staged, dominant_category, fact_from_parts
+from orderlife.operators.cleaning import clean_orders, clean_tickets, is_completed
+from orderlife.operators.fact import FACT_COLUMNS, build_fact
 from orderlife.operators.quality import ticket_reason
 from orderlife.sources.raw import conform
 from orderlife.sources.schemas import TABLE_COLUMNS, column_names, schema_of
@@ -133,33 +133,27 @@ def refresh_fact(
     """Keep the lifecycle fact current as orders arrive.
 
     A new order can change every fact row of its customer, and none of anyone
-    else. Each batch stores its new distinct orders, computes the fact of the
-    customers in them from their whole history, and stores it as those
-    customers' newest version. A replayed batch replaces its own version.
+    else. Each batch stores its orders, computes the fact of the customers in
+    them from their whole history, and stores it as those customers' newest
+    version. A replayed batch replaces its own version. Repeated rows count
+    once in the fact, so the stream keeps no state.
     """
     orders_dir = f"{out_dir}/_orders"
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
         batch.write.mode("overwrite").parquet(_batch_path(orders_dir, batch_id))
-        arrived = spark.read.parquet(orders_dir).where(F.col("batch") <= batch_id)
-        touched = arrived.where(F.col("batch") == batch_id).select("customer_id").distinct()
-        raw = arrived.select(column_names("shop_orders")).join(touched, "customer_id", "left_semi")
-        staged_orders = clean_orders(raw.distinct())
-        lines = items.join(staged_orders.select("order_id").distinct(), "order_id", "left_semi")
-        fact = fact_from_parts(
-            completed_from_staged(staged_orders),
-            stage_customers(customers.join(touched, "customer_id", "left_semi"), raw),
-            dominant_category(lines, products),
-        )
+        stored = batch.sparkSession.read.parquet(orders_dir).where("customer_id IS NOT NULL")
+        arrived, earlier = stored.where(F.col("batch") == batch_id), stored.where(F.col("batch") < batch_id)
+        # Only earlier orders are looked up by customer: those of this batch all belong to its customers.
+        history = arrived.union(earlier.join(arrived.select("customer_id").distinct(), "customer_id", "left_semi").select(stored.columns))
+        fact = build_fact(history, customers, items, products)
         fact.write.mode("overwrite").parquet(_batch_path(f"{out_dir}/fact", batch_id))
 
-    new_rows = stream.dropDuplicates()
-    _run(new_rows.writeStream.outputMode("append").option("checkpointLocation", checkpoint).foreachBatch(publish))
+    _run(stream.writeStream.outputMode("append").option("checkpointLocation", checkpoint).foreachBatch(publish))
 
 
 def read_arrived_orders(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The distinct raw orders that ``refresh_fact`` has taken in."""
+    """The raw orders that ``refresh_fact`` has taken in, repeats included."""
     return spark.read.parquet(f"{out_dir}/_orders").select(column_names("shop_orders"))
 
 

@@ -102,6 +102,30 @@ def test_order_stream_with_restart(spark, duck):
     assert_same_rows(rows_of_spark(streams.read_fact(spark, f"{out}/fact")), _expected(duck, sql.FACT_CUSTOMER_ORDERS_SQL))
 
 
+def _refresh_made_up_fact(spark, src: str, out: str, *orders: tuple) -> None:
+    """Let made-up orders (order_id, customer_id, day of January) arrive as one file, and refresh the fact."""
+    rows = spark.createDataFrame(orders, "order_id long, customer_id long, day int").selectExpr(
+        "order_id", "customer_id", "make_date(2024, 1, day) AS order_date", "'Completed' AS order_status", "CAST(10 AS decimal(12,2)) AS net_revenue"
+    )
+    rows.coalesce(1).write.mode("append").parquet(src)
+    customers = spark.range(1, 4).selectExpr(
+        "id AS customer_id", "DATE'2024-01-01' AS signup_date", *(f"'x' AS {c}" for c in ("segment", "country", "acquisition_channel", "gender", "age_group"))
+    )
+    items = spark.range(1, 9).selectExpr("id AS order_id", "id AS order_item_id", "1L AS product_id", "CAST(10 AS decimal(12,2)) AS total_price")
+    products = spark.sql("SELECT 1L AS product_id, 'Toys' AS category")
+    streams.refresh_fact(streams.read_stream(spark, f"{src}/*.parquet", "shop_orders"), customers, items, products, out, f"{out}/checkpoint")
+
+
+def test_fact_stream_keeps_no_state(spark):
+    src, out = _scratch(), _scratch()
+    _refresh_made_up_fact(spark, src, out, (2, 1, 20), (3, 2, 5), (2, 1, 20), (4, None, 6))
+    # A late order of customer 1, and a repeated one of customer 2.
+    _refresh_made_up_fact(spark, src, out, (1, 1, 10), (3, 2, 5), (5, 3, 7))
+    fact = streams.read_fact(spark, out).select("order_id", "order_number", "customer_total_orders", "days_since_prev_order")
+    assert sorted(map(tuple, fact.collect())) == [(1, 1, 2, None), (2, 2, 2, 10), (3, 1, 1, None), (5, 1, 1, None)]
+    assert not os.path.exists(f"{out}/checkpoint/state")
+
+
 def test_daily_revenue_stores_few_files(spark):
     src, out = _scratch(), _scratch()
     orders = spark.range(4_000).selectExpr(
