@@ -158,10 +158,15 @@ def read_arrived_orders(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 def read_fact(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The current fact: the newest version of each customer's rows."""
+    """The current fact: the newest version of each customer's rows.
+
+    Rows of the last batch are current as they are; only older ones are compared with their customer's newest version.
+    """
     versions = spark.read.parquet(f"{out_dir}/fact")
+    last = versions.agg(F.max("batch")).first()[0]
     newest = versions.groupBy("customer_id").agg(F.max("batch").alias("batch"))
-    return versions.join(newest, ["customer_id", "batch"], "left_semi").select(FACT_COLUMNS)
+    older = versions.where(F.col("batch") < last).join(newest, ["customer_id", "batch"], "left_semi")
+    return versions.where(F.col("batch") == last).select(FACT_COLUMNS).union(older.select(FACT_COLUMNS))
 
 
 def _first_two_days(days: DataFrame) -> DataFrame:

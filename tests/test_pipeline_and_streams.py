@@ -126,6 +126,17 @@ def test_fact_stream_keeps_no_state(spark):
     assert not os.path.exists(f"{out}/checkpoint/state")
 
 
+def test_newest_fact_rows_are_read_without_a_join(spark, capsys):
+    src, out = _scratch(), _scratch()
+    _refresh_made_up_fact(spark, src, out, (1, 1, 10), (2, 2, 5))
+    fact = streams.read_fact(spark, out)
+    assert fact.count() == 2
+    capsys.readouterr()
+    fact.explain()
+    newest = capsys.readouterr().out.partition("Union")[2].partition("Join")[0]
+    assert "FileScan" in newest and "Exchange" not in newest
+
+
 def test_daily_revenue_stores_few_files(spark):
     src, out = _scratch(), _scratch()
     orders = spark.range(4_000).selectExpr(
